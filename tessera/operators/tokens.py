@@ -14,8 +14,14 @@ def raw_tokens(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def clean_tokens(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Token occurrences after cleaning (apostrophes dropped, non-letters blanked); empty ones dropped."""
-    return raw_tokens(lines, line).select(clean_token("token").alias("token")).where(F.col("token") != "")
+    """Token occurrences after cleaning (apostrophes dropped, non-letters blanked); empty ones dropped.
+
+    Cleaning happens inside the exploded array, so the cleaned token is the generator's output
+    column: filters on it (such as a Bloom probe with several hash positions) read the column
+    instead of re-running the regular expression once per reference.
+    """
+    cleaned = F.transform(runs_of(line, TOKEN_SEPARATORS), clean_token)
+    return lines.select(F.explode(cleaned).alias("token")).where(F.col("token") != "")
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:

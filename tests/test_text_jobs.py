@@ -102,3 +102,18 @@ def test_int_extremes_sort_numerically(spark, scratch):
     rows = spark.createDataFrame([("k", 2147483647), ("k", -2147483648), ("k", 0)], "key string, value int")
     got = spark_rows(positions_within_groups(rows, "key", ["value"]))
     assert got == [("k", -2147483648, 1), ("k", 0, 2), ("k", 2147483647, 3)]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_large_group_positions_match_window(spark, root, parts):
+    from pyspark.sql import Window
+
+    from tessera.operators.ordering import positions_within_groups, ranged_positions
+    from tessera.sources.lines import split_valid_int_pairs
+
+    lines = spark.read.parquet(os.path.join(root, "odd", "kv_lines.parquet"))
+    valid, _ = split_valid_int_pairs(lines)
+    w = Window.partitionBy("key").orderBy("value")
+    expected = spark_rows(valid.withColumn("pos", F.row_number().over(w)))
+    assert spark_rows(ranged_positions(valid, "key", ["value"], num_partitions=parts)) == expected
+    assert spark_rows(positions_within_groups(valid, "key", ["value"], num_partitions=parts, max_group_rows=5)) == expected
