@@ -81,32 +81,32 @@ def merge_profiles(cells: DataFrame, attributes: Sequence[str] = PROFILE_ATTRIBU
     Each attribute is the value of its exact qualifier from the greatest ``(source_idx, row_key)``,
     ``none`` when absent or empty; ``commentnum`` then loses its parentheses. Guest comments come
     from ``comment0`` to ``comment9`` only.
+
+    Everything is one ``groupBy('entity_id')``: the attributes are maxima of
+    ``(source_idx, row_key, value)`` structs and the comments are sets, which the map side already
+    deduplicates, so an entity with very many cells ships its distinct comments, not its rows.
     """
-    entities = cells.select("entity_id").distinct()
     attrs = list(attributes)
-    attr_cells = cells.where(F.col("qualifier").isin(attrs))
-    best = {
-        a: F.max(F.when(F.col("qualifier") == a, F.struct("source_idx", "row_key", fill_missing("value").alias("value")))).alias(a)
+    value = fill_missing("value")
+    bucket = comment_bucket("qualifier")
+    picks = [
+        F.max(F.when(F.col("qualifier") == a, F.struct("source_idx", "row_key", value.alias("value")))).alias(a)
         for a in attrs
-    }
-    attr_values = attr_cells.groupBy("entity_id").agg(*best.values())
-    comments = entity_comments(cells).groupBy("entity_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("bucket") == "host", F.col("comment")))).alias("host_comments"),
-        F.sort_array(F.collect_list(F.when(F.col("bucket") == "guest", F.col("comment")))).alias("guest_comments"),
+    ]
+    host = F.when((bucket == "host") & (value != "none"), value)
+    guest = F.when((bucket == "guest") & (value != "none"), value)
+    merged = cells.groupBy("entity_id").agg(
+        *picks,
+        F.sort_array(F.collect_set(host)).alias("host_comments"),
+        F.sort_array(F.collect_set(guest)).alias("guest_comments"),
     )
-    out = entities.join(attr_values, "entity_id", "left").join(comments, "entity_id", "left")
     cols = [F.col("entity_id")]
     for a in attrs:
         v = F.coalesce(F.col(f"{a}.value"), F.lit("none"))
         if a == "commentnum":
             v = F.translate(v, "()", "")
         cols.append(v.alias(a))
-    empty = F.array().cast("array<string>")
-    cols += [
-        F.coalesce(F.col("host_comments"), empty).alias("host_comments"),
-        F.coalesce(F.col("guest_comments"), empty).alias("guest_comments"),
-    ]
-    return out.select(*cols)
+    return merged.select(*cols, "host_comments", "guest_comments")
 
 
 def profile_lines(profiles: DataFrame, attributes: Sequence[str] = PROFILE_ATTRIBUTES) -> DataFrame:
