@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import tessera
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ FROM (SELECT n, greatest(1, floor(-(n::DOUBLE) * {math.log(FPP)!r} / {bloom.LN2
 def member_filter_folder(spark: SparkSession, base: str) -> str:
     """Where the member filter of ``base`` is stored; the same member input maps to the same folder."""
     src = table_path(base, "member_lines")
-    return state_folder(spark, "member_bloom", fs.qualified(spark, src), fs.file_stamp(spark, src), FPP, bloom.HASH_NAME)
+    return state_folder(
+        spark, "member_bloom", tessera.__version__, fs.qualified(spark, src), fs.file_stamp(spark, src), FPP, bloom.HASH_NAME
+    )
 
 
 def ensure_member_filter(spark: SparkSession, base: str) -> str:
@@ -85,7 +89,8 @@ def bloom_join_site_entities(spark: SparkSession, base: str, out: str | None = N
     """
     folder = output_folder(spark, "bloom_join_site_entities", out)
     listing = profiles.site_cells([read_cells(spark, base, "listing_cells")])
-    host = profiles.site_cells([read_cells(spark, base, "host_cells")]).select("entity_id")
+    host_ids = profiles.site_cells([read_cells(spark, base, "host_cells")]).select("entity_id").distinct()
+    host = materialize(host_ids, f"{folder}/host_ids")
     params, words = bloom.build_bloom(host, "entity_id", FPP)
     bloom.persist_bloom(spark, params, words, f"{folder}/filter")
     params, words = bloom.load_bloom(spark, f"{folder}/filter")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_id
-from tessera.operators.cells import flag_blank_rows, keep_rows, missing_counts, newest_cells, populated_rows
+from tessera.operators.cells import flag_blank_rows, keep_rows, missing_counts, newest_cells, pivot_newest, populated_rows
 from tessera.plans.common import ENTITY_SQL, current_cells_sql, materialize, output_folder
 from tessera.plans.sites import export_cell_table, export_lines_sql
 from tessera.sources.sinks import write_lines, write_snapshot
@@ -104,3 +104,41 @@ def export_school_table(
 
 
 EXPORT_SCHOOL_TABLE_SQL = export_lines_sql("school_cells", SCHOOL_EXPORT_COLUMNS, ";")
+
+
+def export_school_csv(
+    spark: SparkSession, base: str, out: str | None = None, columns: tuple[str, ...] = SCHOOL_EXPORT_COLUMNS
+) -> DataFrame:
+    """The school table as a quoted CSV with a header: ``row_key``, ``entity_id`` and one column per
+    chosen qualifier (current values, null when absent), in row-key order.
+
+    Unlike the delimited line layout, quoting keeps values that contain the separator, quotes or
+    line breaks intact, and leading or trailing spaces are preserved. The CSV goes to
+    ``<out>/csv``; the folder must not exist.
+    """
+    folder = output_folder(spark, "export_school_csv", out)
+    wide = pivot_newest(read_cells(spark, base, "school_cells"), columns, fill=None)
+    table = wide.select("row_key", entity_id("row_key").alias("entity_id"), *[F.col(f"`{c}`") for c in columns])
+    result = materialize(table, f"{folder}/table")
+    (
+        result.orderBy("row_key")
+        .write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{folder}/csv")
+    )
+    return result
+
+
+def _csv_columns_sql(table: str, columns: tuple[str, ...]) -> str:
+    picks = ", ".join(
+        f"arg_max_null(value, (family, coalesce(ts, 0), value IS NOT NULL, value, ts IS NOT NULL, ts)) "
+        f"FILTER (WHERE qualifier = '{c}') AS \"{c}\""
+        for c in columns
+    )
+    return f"SELECT row_key, {ENTITY_SQL} AS entity_id, {picks} FROM {table} GROUP BY row_key"
+
+
+EXPORT_SCHOOL_CSV_SQL = _csv_columns_sql("school_cells", SCHOOL_EXPORT_COLUMNS)

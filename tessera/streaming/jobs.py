@@ -10,6 +10,7 @@ scheduled incremental job runs; pass another trigger for a long-running query.
 
 from __future__ import annotations
 
+import tessera
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def _folder(spark: SparkSession, job: str, src: str, out: str | None) -> str:
     if out:
         return out.rstrip("/")
-    return state_folder(spark, job, fs.qualified(spark, src), fs.file_stamp(spark, src))
+    return state_folder(spark, job, tessera.__version__, fs.qualified(spark, src), fs.file_stamp(spark, src))
 
 
 def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:

@@ -28,6 +28,7 @@ CASES = [
     (schools.list_populated_schools, schools.LIST_POPULATED_SCHOOLS_SQL),
     (schools.prune_blank_schools, schools.PRUNE_BLANK_SCHOOLS_SQL),
     (schools.export_school_table, schools.EXPORT_SCHOOL_TABLE_SQL),
+    (schools.export_school_csv, schools.EXPORT_SCHOOL_CSV_SQL),
     (houses.find_address_cells, houses.FIND_ADDRESS_CELLS_SQL),
     (houses.houses_without_address, houses.HOUSES_WITHOUT_ADDRESS_SQL),
     (houses.encoded_house_addresses, houses.ENCODED_HOUSE_ADDRESSES_SQL),

@@ -65,3 +65,20 @@ def test_link_line_fields(spark):
     df = spark.createDataFrame([("a b\tc",), ("",), ("   ",), ("d",), ("e e e",)], "line string")
     got = spark_rows(link_lists(df))
     assert got == [("a", ("b", "c")), ("d", ()), ("e", ("e", "e"))]
+
+
+def test_school_csv_round_trip(spark, root, scratch):
+    from tessera.plans import schools
+
+    base = os.path.join(root, "odd")
+    table = schools.export_school_csv(spark, base, out=f"{scratch}/x")
+    back = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .schema(table.schema).csv(f"{scratch}/x/csv")
+    )
+    got = {r["row_key"]: tuple(r) for r in back.collect()}
+    want = {r["row_key"]: tuple(r) for r in table.collect()}
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        assert tuple("" if v is None else v for v in row) == tuple("" if v is None else v for v in got[k])
