@@ -83,9 +83,20 @@ def address_cells(current: DataFrame) -> DataFrame:
     return find_cells(current, "house_address")
 
 
-def url_cells(current: DataFrame, run_ts: int, base: str = DEFAULT_LOOKUP_BASE) -> DataFrame:
-    """The new snapshot: current cells without old URL cells, plus one fresh URL cell per row key."""
-    urls = form_urls(house_addresses(current), base).select(
+def url_cells(current: DataFrame, run_ts: int, base: str = DEFAULT_LOOKUP_BASE, style: str = "form") -> DataFrame:
+    """The new snapshot: current cells without old URL cells, plus one fresh URL cell per row key.
+
+    ``style='form'`` builds the URL from the exact address cells with form encoding; ``'legacy'``
+    uses the older matching (any family, qualifier or value mentioning the address qualifier),
+    escaping and ``null`` for missing parts, for compatibility with links made that way.
+    """
+    if style == "form":
+        built = form_urls(house_addresses(current), base)
+    elif style == "legacy":
+        built = legacy_urls(current, base)
+    else:
+        raise ValueError("style must be 'form' or 'legacy'")
+    urls = built.select(
         "row_key",
         F.lit("property").alias("family"),
         F.lit(URL_QUALIFIER).alias("qualifier"),

@@ -198,3 +198,39 @@ def delimited_records(wide: DataFrame, key: str, columns: Sequence[str], sep: st
     for c in columns:
         parts += [F.lit(sep), F.coalesce(F.col(f"`{c}`"), F.lit(""))]
     return F.concat(F.col(key), *parts)
+
+
+def drop_missing(cells: DataFrame, sentinel: str = "none", value: str = "value") -> DataFrame:
+    """Cells whose value is not the ``sentinel``; apply :func:`fill_missing` first so empty values count."""
+    return cells.where(F.col(value) != sentinel)
+
+
+def strip_count_parens(df: DataFrame, col: str) -> DataFrame:
+    """Remove every ``(`` and ``)`` from a count written as ``(n)``; the result stays text (``()`` gives ``''``)."""
+    return df.withColumn(col, F.translate(F.col(col), "()", ""))
+
+
+def cells_from_wide(df: DataFrame, key: str, family: str, ts: Column | None = None) -> DataFrame:
+    """A wide table as cells: one ``(row_key, family, qualifier, value, ts)`` row per non-key column.
+
+    Values are cast to text; a null value becomes an absent cell.
+    """
+    cols = [c for c in df.columns if c != key]
+    text = df.select(F.col(key).cast("string").alias("row_key"), *[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
+    long = text.unpivot("row_key", cols, "qualifier", "value").where(F.col("value").isNotNull())
+    stamp = ts if ts is not None else F.lit(0)
+    return long.select("row_key", F.lit(family).alias("family"), "qualifier", "value", stamp.cast("bigint").alias("ts"))
+
+
+def classify_with_rules(qualifier: Column | str, rules: Sequence[tuple[str, str]], default: str = "scalar") -> Column:
+    """The bucket of the first rule whose regular expression matches the qualifier, else ``default``.
+
+    The profile default is ``[("host", "host_comment"), ("guest", r"\\Acomment[0-9]\\z")]``: a
+    qualifier containing ``host_comment`` is a host comment, exactly ``comment`` plus one digit a
+    guest comment.
+    """
+    q = F.col(qualifier) if isinstance(qualifier, str) else qualifier
+    out = None
+    for bucket, pattern in rules:
+        out = (F.when if out is None else out.when)(q.rlike(pattern), F.lit(bucket))
+    return F.lit(default) if out is None else out.otherwise(F.lit(default))

@@ -115,6 +115,7 @@ def enrich_house_urls(
     out: str | None = None,
     base_url: str = DEFAULT_LOOKUP_BASE,
     run_ts: int | None = None,
+    style: str = "form",
 ) -> DataFrame:
     """A new snapshot of the house table with a fresh ``property:Ewalkurl`` cell on every row key.
 
@@ -124,6 +125,6 @@ def enrich_house_urls(
     """
     folder = output_folder(spark, "enrich_house_urls", out)
     ts = int(time.time() * 1000) if run_ts is None else run_ts
-    snapshot = addresses.url_cells(newest_cells(_cells(spark, base)), ts, base_url)
+    snapshot = addresses.url_cells(newest_cells(_cells(spark, base)), ts, base_url, style)
     write_snapshot(snapshot, f"{folder}/snapshot", [table_path(base, "house_cells")])
     return spark.read.parquet(f"{folder}/snapshot")

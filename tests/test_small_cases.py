@@ -154,3 +154,33 @@ def test_snapshot_refuses_its_own_input(spark, scratch):
     df.write.parquet(f"{scratch}/t")
     with pytest.raises(ValueError):
         write_snapshot(spark.read.parquet(f"{scratch}/t"), f"{scratch}/t", [f"{scratch}/t"])
+
+
+def test_named_cell_helpers(spark):
+    from tessera.operators.cells import cells_from_wide, classify_with_rules, drop_missing, strip_count_parens
+
+    wide = spark.createDataFrame([(1, "Kim", None), (2, "", "(3,120)")], "id int, name string, commentnum string")
+    cells = cells_from_wide(wide, "id", "property")
+    assert spark_rows(cells) == [("1", "property", "name", "Kim", 0), ("2", "property", "commentnum", "(3,120)", 0), ("2", "property", "name", "", 0)]
+    filled = cells.withColumn("value", F.coalesce(F.nullif("value", F.lit("")), F.lit("none")))
+    assert len(drop_missing(filled).collect()) == 2
+    assert [r[0] for r in strip_count_parens(cells.where("qualifier = 'commentnum'"), "value").select("value").collect()] == ["3,120"]
+    rules = [("host", "host_comment"), ("guest", r"\Acomment[0-9]\z")]
+    q = spark.createDataFrame([("host_comment12",), ("comment1",), ("comment10",), ("Comment1",)], "q string")
+    assert [r[0] for r in q.select(classify_with_rules("q", rules)).collect()] == ["host", "guest", "scalar", "scalar"]
+
+
+def test_ordering_helpers(spark):
+    from tessera.operators.ordering import cast_fields, sort_by_score
+
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 5), ("b", 3)], "k string, s int")
+    assert [tuple(r) for r in sort_by_score(df, "k", "s").collect()] == [("a", 5), ("a", 2), ("b", 3), ("b", 1)]
+    text = spark.createDataFrame([(" 42",), ("x",)], "v string")
+    assert [r[0] for r in cast_fields(text, {"v": "int"}, strict=False).collect()] == [42, None]
+
+
+def test_legacy_enrich_style(spark, scratch):
+    cells = _cells(spark, [("h$3", "property", "house_address0", "Elm", 1)])
+    out = addresses.url_cells(cells, 5, "https://example.com/find?v=1", style="legacy")
+    urls = [r["value"] for r in out.where("qualifier = 'Ewalkurl'").collect()]
+    assert urls == ["https://example.com/find?v=1&street=Elm&where=null"]

@@ -62,3 +62,16 @@ def test_token_stream_matches_batch_filter(spark, root, scratch):
     assert spark_rows(got) == spark_rows(membership.bloom_filter_tokens(spark, base))
     exact = {r["token"] for r in corpus.exact_member_tokens(spark, base).collect()}
     assert exact <= {r["token"] for r in got.collect()}
+
+
+def test_replayed_batch_rewrites_the_same_version(spark, scratch):
+    from tessera.streaming.upserts import read_latest, upsert_batch
+
+    schema = "k string, v string"
+    first = spark.createDataFrame([("a", "1"), ("b", "1")], schema)
+    second = spark.createDataFrame([("b", "2"), ("c", "2")], schema)
+    upsert_batch(first, 0, f"{scratch}/t", ["k"], schema)
+    upsert_batch(second, 1, f"{scratch}/t", ["k"], schema)
+    once = spark_rows(read_latest(spark, f"{scratch}/t", schema))
+    upsert_batch(second, 1, f"{scratch}/t", ["k"], schema)
+    assert spark_rows(read_latest(spark, f"{scratch}/t", schema)) == once == [("a", "1"), ("b", "2"), ("c", "2")]
