@@ -9,7 +9,8 @@ Step (``redistribute`` mode): ``N`` is every node, and the rank ``D`` held by no
 spread evenly, ``r'(v) = (1 - d) / N + d * (sum(...) + D / N)``, so ranks keep summing to 1.
 
 Every iteration is written as its own Parquet folder ``iter=NNNNN`` holding ``rank`` and
-``prev_rank``. The next step reads the previous folder, so the plan stays the same size however
+``prev_rank``; the step's convergence measures are observed metrics of that same write, so no
+second pass over the ranks is needed. The next step reads the previous folder, so the plan stays the same size however
 many steps run, a lost executor costs at most one step, and a stopped run resumes from the last
 complete folder. The weighted edges are hash-partitioned by source once and kept, so each step
 shuffles only the rank table and the partial sums, never the edges.
@@ -20,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources import fs
@@ -87,14 +88,20 @@ def rank_step(ranks: DataFrame, edges: DataFrame, n: int, damping: float = DAMPI
     return ranks.join(share, "node", "left").select("node", new.alias("rank"), F.col("rank").alias("prev_rank"), "dangling")
 
 
-def step_deltas(ranks: DataFrame, n: int) -> DataFrame:
-    """``l1`` (total absolute change) and ``scaled_mean`` (truncated to thousandths, over ``n``)."""
+def delta_columns(n: int) -> list:
+    """Aggregates of one step: ``l1`` (total absolute change), ``scaled_mean`` (changes truncated to
+    thousandths, summed and divided by ``n``) and ``dangling_mass`` (rank held by pages without links)."""
     diff = F.col("prev_rank") - F.col("rank")
-    return ranks.agg(
+    return [
         F.sum(F.abs(diff)).alias("l1"),
         (F.sum(F.abs((diff * 1000).cast("bigint"))) / 1000 / F.lit(n)).cast("double").alias("scaled_mean"),
         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling_mass"),
-    )
+    ]
+
+
+def step_deltas(ranks: DataFrame, n: int) -> DataFrame:
+    """One row with the :func:`delta_columns` of a stored step."""
+    return ranks.agg(*delta_columns(n))
 
 
 @dataclass
@@ -161,8 +168,11 @@ class RankRun:
                 self._initial_mass(prev) if self.mode == "redistribute" else 0.0
             )
             step = rank_step(prev, self.edges(), self.n, self.damping, mass)
-            step.write.mode("overwrite").parquet(self.iter_path(done + 1))
+            observed = Observation(f"pagerank-step-{done + 1}")
+            step.observe(observed, *delta_columns(self.n)).write.mode("overwrite").parquet(self.iter_path(done + 1))
             done += 1
+            m = observed.get
+            self._stats[done] = (float(m["l1"] or 0.0), float(m["scaled_mean"] or 0.0), float(m["dangling_mass"] or 0.0))
         return self.spark.read.parquet(self.iter_path(i))
 
     def _initial_mass(self, ranks: DataFrame) -> float:
