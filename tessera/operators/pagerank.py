@@ -124,26 +124,33 @@ class RankRun:
     def iter_path(self, i: int) -> str:
         return f"{self.folder}/iter={i:05d}"
 
+    def _stored(self, name: str, build) -> DataFrame:
+        """A graph table stored once in the run's folder; later calls and resumed runs read it."""
+        path = f"{self.folder}/{name}"
+        if not fs.is_complete(self.spark, path):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def links(self) -> DataFrame:
+        return self._stored("links", lambda: self.graph.links)
+
+    def nodes(self) -> DataFrame:
+        stored = LinkGraph(self._stored("pages", lambda: self.graph.pages), self.links())
+        return self._stored("nodes", lambda: all_nodes(stored))
+
     @property
     def n(self) -> int:
         if self._n is None:
-            path = f"{self.folder}/n"
-            if not fs.is_complete(self.spark, path):
-                nodes = all_nodes(self.graph)
-                count = nodes.agg(
-                    F.count_if(F.col("declared")).alias("declared"), F.count(F.lit(1)).alias("all")
-                ).select(F.col("all" if self.mode == "redistribute" else "declared").alias("n"))
-                count.coalesce(1).write.mode("overwrite").parquet(path)
-            self._n = int(self.spark.read.parquet(path).first()["n"])
+            nodes = self.nodes()
+            row = nodes.agg(F.count_if(F.col("declared")).alias("declared"), F.count(F.lit(1)).alias("all")).first()
+            self._n = int(row["all"] if self.mode == "redistribute" else row["declared"])
         return self._n
 
     def edges(self) -> DataFrame:
         if self._edges is None:
-            path = f"{self.folder}/edges"
-            if not fs.is_complete(self.spark, path):
-                weighted_edges(self.graph.links).write.mode("overwrite").parquet(path)
+            stored = self._stored("edges", lambda: weighted_edges(self.links()))
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._edges = self.spark.read.parquet(path).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            self._edges = stored.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
         return self._edges
 
     def completed(self) -> int:
@@ -160,7 +167,7 @@ class RankRun:
         if done < 0:
             if self.n == 0:
                 raise ValueError("the link graph has no declared pages")
-            initial_ranks(all_nodes(self.graph), self.mode, self.n).write.mode("overwrite").parquet(self.iter_path(0))
+            initial_ranks(self.nodes(), self.mode, self.n).write.mode("overwrite").parquet(self.iter_path(0))
             done = 0
         while done < i:
             prev = self.spark.read.parquet(self.iter_path(done))
