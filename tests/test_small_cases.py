@@ -27,6 +27,7 @@ def _cells(spark, rows):
 
 
 def test_export_lines_group_by_full_key(spark):
+    # made-up school names and phone numbers for the test
     cells = _cells(spark, [
         ("s$1", "property", "Institution Name", "North High", 1),
         ("s$1", "property", "Phone", "555-0100", 1),
@@ -53,6 +54,7 @@ def test_newest_version_rules(spark):
 
 
 def test_profile_merge_example(spark):
+    # made-up listing and host cells for the test
     rows = [
         (0, "a$7", "property", "name", "Kim", 1), (0, "a$7", "property", "commentnum", "(3)", 1),
         (0, "a$7", "property", "locality", "Oslo", 1), (0, "a$7", "meta", "edu", "Hidden", 1),
@@ -74,6 +76,7 @@ def test_profile_merge_example(spark):
 
 
 def test_url_styles(spark):
+    # made-up addresses for the test
     base = "https://example.com/find?v=1"
     cells = _cells(spark, [
         ("h$1", "property", "house_address0", "12 Oak St", 1), ("h$1", "property", "house_address1", "Salem, OR", 1),

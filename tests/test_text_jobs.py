@@ -44,7 +44,7 @@ def test_cleaning_rule(spark):
     assert sorted(got) == sorted([("dont",), ("red ",), (" blue",), ("  ",), ("caf ",)])
 
 
-def test_recorded_token_filter_example(spark):
+def test_token_filter_small_example(spark):
     members = _lines(spark, ["test", "xiaowang", "xiao", "wang", "test"]).select(F.col("line").alias("member"))
     params, words = bloom.build_bloom(members, "member", 0.01, capacity=10)
     assert (params.m, params.k) == (95, 7)
