@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources import fs
+
 HASH_NAME = "pmod(xxhash64(int i, string member), m)"
 LN2 = math.log(2.0)
 DEFAULT_FPP = 0.01
@@ -80,12 +82,19 @@ def build_bloom(
 
 
 def persist_bloom(spark: SparkSession, params: BloomParams, words: DataFrame, path: str) -> None:
-    """Store a filter at ``path``: ``params`` (one row) and ``words``; the words are written first."""
-    words.write.mode("overwrite").parquet(f"{path}/words")
-    spark.createDataFrame(
-        [(params.n_members, params.m, params.k, params.hash_name)],
-        "n_members bigint, m bigint, k int, hash string",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
+    """Store a filter at ``path``: ``params`` (one row) and ``words``.
+
+    Both are written into a temporary folder that is renamed to ``path`` at the end, so a stored
+    filter is either complete or absent.
+    """
+    def write(tmp: str) -> None:
+        words.write.parquet(f"{tmp}/words")
+        spark.createDataFrame(
+            [(params.n_members, params.m, params.k, params.hash_name)],
+            "n_members bigint, m bigint, k int, hash string",
+        ).coalesce(1).write.parquet(f"{tmp}/params")
+
+    fs.publish(spark, write, path)
 
 
 def load_bloom(spark: SparkSession, path: str) -> tuple[BloomParams, DataFrame]:

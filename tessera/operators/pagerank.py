@@ -12,7 +12,8 @@ Every iteration is written as its own Parquet folder ``iter=NNNNN`` holding ``ra
 ``prev_rank``; the step's convergence measures are observed metrics of that same write, so no
 second pass over the ranks is needed. The next step reads the previous folder, so the plan stays the same size however
 many steps run, a lost executor costs at most one step, and a stopped run resumes from the last
-complete folder. The weighted edges are hash-partitioned by source once and kept, so each step
+complete folder. Each folder is written under a temporary name and renamed into place, so a
+crash or a concurrent run never leaves a half-written iteration. The weighted edges are hash-partitioned by source once and kept, so each step
 shuffles only the rank table and the partial sums, never the edges.
 """
 
@@ -128,7 +129,7 @@ class RankRun:
         """A graph table stored once in the run's folder; later calls and resumed runs read it."""
         path = f"{self.folder}/{name}"
         if not fs.is_complete(self.spark, path):
-            build().write.mode("overwrite").parquet(path)
+            fs.publish(self.spark, lambda tmp: build().write.parquet(tmp), path)
         return self.spark.read.parquet(path)
 
     def links(self) -> DataFrame:
@@ -157,7 +158,7 @@ class RankRun:
         """The last iteration stored completely, or -1 when none is."""
         done = -1
         for name in fs.child_names(self.spark, self.folder):
-            if name.startswith("iter=") and fs.is_complete(self.spark, f"{self.folder}/{name}"):
+            if name.startswith("iter=") and name[5:].isdigit() and fs.is_complete(self.spark, f"{self.folder}/{name}"):
                 done = max(done, int(name[5:]))
         return done
 
@@ -167,7 +168,8 @@ class RankRun:
         if done < 0:
             if self.n == 0:
                 raise ValueError("the link graph has no declared pages")
-            initial_ranks(self.nodes(), self.mode, self.n).write.mode("overwrite").parquet(self.iter_path(0))
+            start = initial_ranks(self.nodes(), self.mode, self.n)
+            fs.publish(self.spark, lambda tmp: start.write.parquet(tmp), self.iter_path(0))
             done = 0
         while done < i:
             prev = self.spark.read.parquet(self.iter_path(done))
@@ -176,7 +178,8 @@ class RankRun:
             )
             step = rank_step(prev, self.edges(), self.n, self.damping, mass)
             observed = Observation(f"pagerank-step-{done + 1}")
-            step.observe(observed, *delta_columns(self.n)).write.mode("overwrite").parquet(self.iter_path(done + 1))
+            watched = step.observe(observed, *delta_columns(self.n))
+            fs.publish(self.spark, lambda tmp: watched.write.parquet(tmp), self.iter_path(done + 1))
             done += 1
             m = observed.get
             self._stats[done] = (float(m["l1"] or 0.0), float(m["scaled_mean"] or 0.0), float(m["dangling_mass"] or 0.0))

@@ -46,3 +46,25 @@ def file_stamp(spark: SparkSession, path: str) -> str:
         s = it.next()
         parts.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
     return ";".join(sorted(parts))
+
+
+def publish(spark: SparkSession, write, path: str) -> str:
+    """Write a folder under a private temporary name, then rename it to ``path`` in one step.
+
+    ``write(tmp)`` produces the folder. Readers never see a half-written ``path``; if another run
+    published ``path`` first, that folder is kept and this run's temporary folder (made just now
+    by this call) is removed.
+    """
+    import uuid
+
+    tmp = f"{path.rstrip('/')}.tmp-{uuid.uuid4().hex}"
+    write(tmp)
+    fsys, src = _path(spark, tmp)
+    _, dst = _path(spark, path)
+    parent = dst.getParent()
+    if parent is not None and not fsys.exists(parent):
+        fsys.mkdirs(parent)
+    if not fsys.exists(dst) and fsys.rename(src, dst):
+        return path
+    fsys.delete(src, True)
+    return path

@@ -20,7 +20,7 @@ from tessera.sources import fs
 def _versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for name in fs.child_names(spark, table):
-        if name.startswith("v=") and fs.is_complete(spark, f"{table}/{name}"):
+        if name.startswith("v=") and name[2:].isdigit() and fs.is_complete(spark, f"{table}/{name}"):
             out.append(int(name[2:]))
     return sorted(out)
 

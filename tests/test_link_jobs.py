@@ -74,3 +74,13 @@ def test_resume_continues_stored_iterations(spark, scratch):
     again = _run(spark, lines, f"{scratch}/g")
     assert again.completed() == 3
     assert _ranks(again, 3) == _ranks(first, 3)
+
+
+def test_leftover_temporary_folders_are_ignored(spark, scratch):
+    lines = ["A B C", "B C", "C A", "D C"]
+    run = _run(spark, lines, f"{scratch}/g")
+    run.ranks(2)
+    os.makedirs(f"{scratch}/g/iter=00003.tmp-crashed")
+    again = _run(spark, lines, f"{scratch}/g")
+    assert again.completed() == 2
+    assert _ranks(again, 3) == pytest.approx(_ranks(_run(spark, lines, f"{scratch}/h"), 3), abs=1e-12)
