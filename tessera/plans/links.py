@@ -8,11 +8,23 @@ folder and is keyed by the input files, so a changed input starts a new sequence
 
 from __future__ import annotations
 
-import tessera
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.pagerank import DAMPING, RankRun, contributions, link_graph, node_kinds, weighted_edges, all_nodes, initial_ranks
+import tessera
+from tessera.operators.pagerank import (
+    DAMPING,
+    RankRun,
+    all_nodes,
+    contributions,
+    initial_ranks,
+    link_graph,
+    node_kinds,
+    step_deltas,
+    weighted_edges,
+)
 from tessera.session import state_folder
 from tessera.sources import fs
 from tessera.sources.tables import read_lines, table_path
@@ -157,10 +169,6 @@ def pagerank_step_deltas(spark: SparkSession, base: str) -> DataFrame:
     """Both convergence measures after each of the first ten steps, read from the stored steps."""
     run = rank_run(spark, base)
     run.ranks(FIXED_STEPS)
-    from functools import reduce
-
-    from tessera.operators.pagerank import step_deltas
-
     per_step = [
         step_deltas(spark.read.parquet(run.iter_path(i)), run.n).select(F.lit(i).cast("int").alias("iteration"), "l1", "scaled_mean")
         for i in range(1, FIXED_STEPS + 1)

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import math
 
-import tessera
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import tessera
+
 from tessera.operators import bloom, profiles
 from tessera.operators.tokens import clean_tokens
 from tessera.plans.common import materialize, output_folder, site_cells_sql

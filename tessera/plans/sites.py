@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_id
 from tessera.operators import profiles

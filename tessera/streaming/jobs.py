@@ -10,10 +10,11 @@ scheduled incremental job runs; pass another trigger for a long-running query.
 
 from __future__ import annotations
 
-import tessera
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import tessera
+
 from tessera.functions.urls import DEFAULT_LOOKUP_BASE
 from tessera.operators import bloom
 from tessera.operators.addresses import PLACE, STREET, form_urls
