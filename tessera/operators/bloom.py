@@ -8,11 +8,12 @@ Building is distributed: every member explodes into its ``k`` positions, and pos
 OR-ed into 64-bit words with a ``groupBy`` on the word index, so no task sees all members.
 The stored filter is a folder with a one-row ``params`` table and a ``words`` table.
 
-Probing ships the filter to the tasks as a scalar subquery: one dense ``array<bigint>`` that Spark
-computes once per query and embeds in the filter expression, as its own runtime filters do.
-The array's size is known from ``m`` before it is built; a filter larger than
-``max_words`` 64-bit words is not shipped and the probe becomes an exact semi join instead, which
-keeps every member and drops every non-member.
+Probing ships the filter to the tasks in the plan, as Spark's own runtime filters do. Its size
+is known from ``m`` before it is built, which decides how: up to ``max_literal_words`` 64-bit
+words the dense array is folded into the filter expression as one constant (no extra jobs);
+up to ``max_words`` it is a single scalar subquery bound as a column and tested with ``forall``;
+beyond that the probe becomes an exact semi join, which keeps every member and drops every
+non-member.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ HASH_NAME = "pmod(xxhash64(int i, string member), m)"
 LN2 = math.log(2.0)
 DEFAULT_FPP = 0.01
 MAX_WORDS = 1 << 22
+MAX_LITERAL_WORDS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -113,15 +115,26 @@ def dense_bits(spark: SparkSession, params: BloomParams, words: DataFrame) -> Da
     return filled.agg(F.transform(ordered, lambda w: w["bits"]).alias("bits"))
 
 
+def bit_test(bits: Column, pos: Column) -> Column:
+    """True when bit ``pos`` of the dense word array ``bits`` is set."""
+    word = F.element_at(bits, (pos / 64).cast("int") + 1)
+    return F.bit_get(word, (pos % 64).cast("int")) == 1
+
+
 def might_contain(value: Column, params: BloomParams, bits: Column) -> Column:
     """True when every one of the ``k`` bits of ``value`` is set in the dense array ``bits``."""
     test = F.lit(True)
     for p in _positions(value, params):
-        word = F.element_at(bits, (p / 64).cast("int") + 1)
-        test = test & (F.bit_get(word, (p % 64).cast("int")) == 1)
+        test = test & bit_test(bits, p)
     return F.coalesce(test, F.lit(False))
 
 
+def bits_constant(spark: SparkSession, params: BloomParams, words: DataFrame) -> Column:
+    """The dense filter as one constant ``array<bigint>`` expression (size-checked by the caller)."""
+    dense = dense_bits(spark, params, words).first()["bits"]
+    return F.split(F.lit(",".join(str(w) for w in dense)), ",").cast("array<bigint>")
+
+
 def bloom_filter_rows(
     df: DataFrame,
     col: str,
@@ -129,16 +142,25 @@ def bloom_filter_rows(
     words: DataFrame,
     exact_members: DataFrame | None = None,
     max_words: int = MAX_WORDS,
+    max_literal_words: int = MAX_LITERAL_WORDS,
+    bits: Column | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose ``col`` may be a member; members are never dropped, repeats stay.
 
-    Filters above ``max_words`` words are not shipped to tasks; ``exact_members`` (one column of
-    member values) is then required and an exact semi join is used.
+    ``bits`` may pass an already loaded constant from :func:`bits_constant`. Filters above
+    ``max_words`` words are not shipped to tasks; ``exact_members`` (one column of member values)
+    is then required and an exact semi join is used.
     """
     spark = df.sparkSession
+    if bits is not None or params.n_words <= min(max_literal_words, max_words):
+        shipped = bits if bits is not None else bits_constant(spark, params, words)
+        return df.where(might_contain(F.col(col), params, shipped))
     if params.n_words <= max_words:
-        bits = dense_bits(spark, params, words).select("bits").scalar()
-        return df.where(might_contain(F.col(col), params, bits))
+        sub = dense_bits(spark, params, words).select("bits").scalar()
+        positions = F.array(*_positions(F.col(col), params))
+        bound = df.select("*", sub.alias("_bloom_bits"))
+        test = F.forall(positions, lambda p: bit_test(F.col("_bloom_bits"), p))
+        return bound.where(F.coalesce(test, F.lit(False))).drop("_bloom_bits")
     if exact_members is None:
         raise ValueError("filter too large to ship; pass exact_members for an exact semi join")
     keys = exact_members.select(F.col(exact_members.columns[0]).alias("_m")).distinct()

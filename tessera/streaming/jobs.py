@@ -132,6 +132,7 @@ def stream_filtered_tokens(
     written to ``<out>/tokens/batch=<id>``, rewritten whole if the batch is replayed.
     """
     params, words = bloom.load_bloom(spark, filter_path)
+    bits = bloom.bits_constant(spark, params, words) if params.n_words <= bloom.MAX_LITERAL_WORDS else None
     reader = spark.readStream.schema("line string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -139,7 +140,7 @@ def stream_filtered_tokens(
     sink = f"{out}/tokens"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        kept = bloom.bloom_filter_rows(batch, "token", params, words)
+        kept = bloom.bloom_filter_rows(batch, "token", params, words, bits=bits)
         kept.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
 
     _run(tokens.writeStream.foreachBatch(apply), f"{out}/checkpoint", trigger)

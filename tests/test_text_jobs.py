@@ -117,3 +117,16 @@ def test_large_group_positions_match_window(spark, root, parts):
     expected = spark_rows(valid.withColumn("pos", F.row_number().over(w)))
     assert spark_rows(ranged_positions(valid, "key", ["value"], num_partitions=parts)) == expected
     assert spark_rows(positions_within_groups(valid, "key", ["value"], num_partitions=parts, max_group_rows=5)) == expected
+
+
+@pytest.mark.parametrize("literal_words", [0, 1 << 12])
+def test_probe_tiers_agree(spark, root, literal_words):
+    base = os.path.join(root, "odd")
+    members = spark.read.parquet(os.path.join(base, "member_lines.parquet")).select(F.col("line").alias("member"))
+    params, words = bloom.build_bloom(members, "member")
+    tokens = clean_tokens(spark.read.parquet(os.path.join(base, "corpus_lines.parquet")))
+    tiered = bloom.bloom_filter_rows(tokens, "token", params, words, max_literal_words=literal_words)
+    exact = tokens.join(members.withColumnRenamed("member", "token").distinct(), "token", "left_semi")
+    got = {r[0] for r in tiered.collect()}
+    assert {r[0] for r in exact.collect()} <= got
+    assert spark_rows(tiered) == spark_rows(bloom.bloom_filter_rows(tokens, "token", params, words))
