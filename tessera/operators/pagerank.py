@@ -147,9 +147,14 @@ class RankRun:
             self._n = int(row["all"] if self.mode == "redistribute" else row["declared"])
         return self._n
 
+    def edge_table(self) -> DataFrame:
+        """The stored weighted edges ``(src, dst, w)``, read from the run's folder."""
+        return self._stored("edges", lambda: weighted_edges(self.links()))
+
     def edges(self) -> DataFrame:
+        """The weighted edges partitioned by source and cached for the steps (see :meth:`close`)."""
         if self._edges is None:
-            stored = self._stored("edges", lambda: weighted_edges(self.links()))
+            stored = self.edge_table()
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             self._edges = stored.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
         return self._edges

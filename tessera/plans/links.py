@@ -17,13 +17,10 @@ import tessera
 from tessera.operators.pagerank import (
     DAMPING,
     RankRun,
-    all_nodes,
     contributions,
-    initial_ranks,
     link_graph,
     node_kinds,
     step_deltas,
-    weighted_edges,
 )
 from tessera.session import state_folder
 from tessera.sources import fs
@@ -90,11 +87,14 @@ LEFT JOIN (SELECT dst AS node, count(*) AS il FROM o GROUP BY dst) USING (node)
 
 
 def initial_link_ranks(spark: SparkSession, base: str) -> DataFrame:
-    """Starting ranks: one over the number of declared pages, 0 for target-only pages; ``n`` on every row."""
-    graph = link_graph(_lines(spark, base))
-    nodes = all_nodes(graph)
-    n = graph.pages.count()
-    return initial_ranks(nodes, "drop", max(n, 1)).select("node", "rank", F.lit(n).cast("bigint").alias("n"))
+    """Starting ranks: one over the number of declared pages, 0 for target-only pages; ``n`` on every row.
+
+    These are iteration 0 of the stored PageRank sequence for the same input.
+    """
+    run = rank_run(spark, base)
+    start = run.ranks(0).select("node", "rank", F.lit(run.n).cast("bigint").alias("n"))
+    run.close()
+    return start
 
 
 INITIAL_LINK_RANKS_SQL = _GRAPH_SQL + """
@@ -104,10 +104,9 @@ SELECT node, CASE WHEN declared THEN 1.0 / (SELECT n FROM n) ELSE 0.0 END AS ran
 
 def initial_rank_contributions(spark: SparkSession, base: str) -> DataFrame:
     """Rank each page receives along its in-links from the starting ranks."""
-    graph = link_graph(_lines(spark, base))
-    n = max(graph.pages.count(), 1)
-    start = initial_ranks(all_nodes(graph), "drop", n)
-    return contributions(start, weighted_edges(graph.links)).select("node", "share")
+    run = rank_run(spark, base)
+    start = run.ranks(0)
+    return contributions(start, run.edge_table()).select("node", "share")
 
 
 INITIAL_RANK_CONTRIBUTIONS_SQL = _GRAPH_SQL + """
