@@ -45,10 +45,20 @@ def link_graph(lines: DataFrame) -> LinkGraph:
 
 
 def node_kinds(lines: DataFrame) -> DataFrame:
-    """Per node: lines starting with it, its link occurrences out and in, and whether it is declared."""
-    starts = link_lists(lines).select(F.col("page").alias("node"), F.lit(1).alias("l"), F.size("targets").alias("o"), F.lit(0).alias("i"))
-    hits = link_occurrences(lines).select(F.col("dst").alias("node"), F.lit(0).alias("l"), F.lit(0).alias("o"), F.lit(1).alias("i"))
-    per_node = starts.unionByName(hits).groupBy("node").agg(
+    """Per node: lines starting with it, its link occurrences out and in, and whether it is declared.
+
+    Each line contributes one row for its page and one per target from a single exploded array,
+    so the lines are scanned once and summed in one partially aggregated ``groupBy``.
+    """
+    def entry(node, n_lines, out_links, in_links):
+        return F.struct(node.alias("node"), n_lines.alias("l"), out_links.alias("o"), in_links.alias("i"))
+
+    lists = link_lists(lines)
+    one, zero = F.lit(1), F.lit(0)
+    page_entry = entry(F.col("page"), one, F.size("targets"), zero)
+    target_entries = F.transform("targets", lambda t: entry(t, zero, zero, one))
+    rows = lists.select(F.inline(F.concat(F.array(page_entry), target_entries)))
+    per_node = rows.groupBy("node").agg(
         F.sum("l").cast("bigint").alias("n_lines"), F.sum("o").cast("bigint").alias("out_links"), F.sum("i").cast("bigint").alias("in_links")
     )
     return per_node.withColumn("declared", F.col("n_lines") > 0)
