@@ -140,36 +140,49 @@ def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     return cells.join(updates.select(*CELL_KEY), list(CELL_KEY), "left_anti").unionByName(updates.select(*cols))
 
 
-def cell_version_stats(cells: DataFrame, source: str) -> DataFrame:
-    """Per cell: rows, distinct ``(ts, value)`` versions (null counting as a value) and newest ts."""
-    return cells.groupBy(*CELL_KEY).agg(
+def cell_version_stats(cells: DataFrame, source: str | None = None) -> DataFrame:
+    """Per cell: rows, distinct ``(ts, value)`` versions (null counting as a value) and newest ts.
+
+    ``cells`` may already carry a ``source`` column (stacked tables); otherwise ``source`` names it.
+    """
+    cells = _with_source(cells, source)
+    return cells.groupBy("source", *CELL_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct("ts", "value")).alias("n_versions"),
         F.max("ts").alias("max_ts"),
-    ).select(F.lit(source).alias("source"), *CELL_KEY, "n_rows", "n_versions", "max_ts")
+    )
 
 
-def repeated_rows(cells: DataFrame, source: str) -> DataFrame:
+def repeated_rows(cells: DataFrame, source: str | None = None) -> DataFrame:
     """Rows identical in all five columns that occur more than once, with their number of copies."""
-    cols = [*CELL_KEY, "value", "ts"]
+    cols = ["source", *CELL_KEY, "value", "ts"]
     return (
-        cells.groupBy(*cols)
+        _with_source(cells, source)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
-        .select(F.lit(source).alias("source"), *cols, "n_copies")
     )
 
 
-def malformed_keys(cells: DataFrame, source: str) -> DataFrame:
+def malformed_keys(cells: DataFrame, source: str | None = None) -> DataFrame:
     """Row keys that do not have the form ``prefix$entity``, with their kind and number of rows."""
     return (
-        cells.groupBy("row_key")
+        _with_source(cells, source)
+        .groupBy("source", "row_key")
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(source).alias("source"), "row_key", key_form("row_key").alias("kind"), "n_rows")
+        .select("source", "row_key", key_form("row_key").alias("kind"), "n_rows")
         .where(F.col("kind").isNotNull())
     )
 
 
+def _with_source(cells: DataFrame, source: str | None) -> DataFrame:
+    if source is not None:
+        return cells.withColumn("source", F.lit(source))
+    if "source" not in cells.columns:
+        raise ValueError("pass source= or a table with a source column")
+    return cells
+
+
 def pivot_newest(
     cells: DataFrame, columns: Sequence[str], key: str = "row_key", fill: str | None = ""
 ) -> DataFrame:

@@ -13,7 +13,11 @@ from tessera.sources.tables import read_cells
 
 
 def _per_dump(spark: SparkSession, base: str, op) -> DataFrame:
-    return reduce(DataFrame.unionByName, [op(read_cells(spark, base, t), t) for t in CELL_DUMPS])
+    """``op`` over all four dumps stacked with their table name as ``source``: one scan, one plan."""
+    stacked = reduce(
+        DataFrame.unionByName, [read_cells(spark, base, t).withColumn("source", F.lit(t)) for t in CELL_DUMPS]
+    )
+    return op(stacked)
 
 
 def cell_version_counts(spark: SparkSession, base: str) -> DataFrame:
