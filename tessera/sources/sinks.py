@@ -21,9 +21,13 @@ def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "error
 
 
 def write_key_values(df: DataFrame, cols: list[str], path: str) -> None:
-    """Tab-separated ``key<TAB>value...`` lines, replacing earlier output at ``path``."""
+    """Tab-separated ``key<TAB>value...`` lines into the new folder ``path``.
+
+    Existing output is never deleted: a job that replaces earlier results writes a new run folder,
+    and the newest run folder holds the current output.
+    """
     df.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in cols]).alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(path)
 
 
@@ -46,7 +50,7 @@ def write_dated_export(
 
 
 def write_grouped_report(
-    df: DataFrame, key: str, order: list[Column], line: Column, rule: str, path: str, mode: str = "overwrite"
+    df: DataFrame, key: str, order: list[Column], line: Column, rule: str, path: str, mode: str = "errorifexists"
 ) -> None:
     """Each key's lines in ``order``, preceded by one ``rule`` line, groups in key order.
 

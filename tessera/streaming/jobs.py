@@ -10,6 +10,8 @@ scheduled incremental job runs; pass another trigger for a long-running query.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +131,8 @@ def stream_filtered_tokens(
     """Cleaned tokens of the line stream at ``src`` that pass the stored filter at ``filter_path``.
 
     The filter is loaded from storage (never rebuilt per batch); each batch's passing tokens are
-    written to ``<out>/tokens/batch=<id>``, rewritten whole if the batch is replayed.
+    written to a new folder ``<out>/tokens/batch=<id>.<attempt>``. A replayed batch writes an
+    identical attempt; the result reads exactly one complete attempt per batch.
     """
     params, words = bloom.load_bloom(spark, filter_path)
     bits = bloom.bits_constant(spark, params, words) if params.n_words <= bloom.MAX_LITERAL_WORDS else None
@@ -141,12 +144,17 @@ def stream_filtered_tokens(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         kept = bloom.bloom_filter_rows(batch, "token", params, words, bits=bits)
-        kept.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+        kept.write.mode("errorifexists").parquet(f"{sink}/batch={batch_id:012d}.{uuid.uuid4().hex[:12]}")
 
     _run(tokens.writeStream.foreachBatch(apply), f"{out}/checkpoint", trigger)
-    if not fs.exists(spark, sink):
+    chosen: dict[str, str] = {}
+    for name in fs.child_names(spark, sink):
+        batch = name.split(".", 1)[0]
+        if name.startswith("batch=") and batch not in chosen and fs.is_complete(spark, f"{sink}/{name}"):
+            chosen[batch] = f"{sink}/{name}"
+    if not chosen:
         return spark.createDataFrame([], "token string")
-    return spark.read.parquet(sink).select("token")
+    return spark.read.parquet(*sorted(chosen.values())).select("token")
 
 
 def stream_bloom_filter_tokens(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -1,15 +1,17 @@
 """A keyed table kept up to date from a stream, one snapshot version per micro-batch.
 
 Each micro-batch's updated rows replace the rows with the same key in the latest snapshot, and
-the result is written as version ``v=<batch_id>``. A batch that is run again after a failure
-reads the same earlier version and rewrites the same folder, so replays are idempotent; together
-with the query's checkpoint this gives exactly-once results. Readers take the latest complete
-version. (With a table format that supports ``MERGE``, the same batch function would issue a
+the result is written as a new version folder ``v=<batch_id>.<attempt>``. A batch that is run
+again after a failure reads the same earlier version and writes an identical new attempt, so
+replays are idempotent and nothing is ever deleted; together with the query's checkpoint this
+gives exactly-once results. Readers take the newest complete version (one with ``_SUCCESS``) and
+ignore attempts that did not finish. (With a table format that supports ``MERGE``, the same batch function would issue a
 merge instead of writing a version.)
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.sources import fs
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Complete versions as ``(batch_id, folder name)``, oldest first."""
     out = []
     for name in fs.child_names(spark, table):
-        if name.startswith("v=") and name[2:].isdigit() and fs.is_complete(spark, f"{table}/{name}"):
-            out.append(int(name[2:]))
+        batch = name[2:].split(".", 1)[0]
+        if name.startswith("v=") and batch.isdigit() and fs.is_complete(spark, f"{table}/{name}"):
+            out.append((int(batch), name))
     return sorted(out)
 
 
 def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    return f"{table}/v={versions[-1]:012d}" if versions else None
+    versions = [v for v in _versions(spark, table) if before is None or v[0] < before]
+    return f"{table}/{versions[-1][1]}" if versions else None
 
 
 def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -44,4 +48,4 @@ def upsert_batch(updates: DataFrame, batch_id: int, table: str, keys: Sequence[s
     rows = updates.select(*cols)
     if prev_path is not None:
         rows = spark.read.parquet(prev_path).join(rows.select(*keys), list(keys), "left_anti").select(*cols).unionByName(rows)
-    rows.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+    rows.write.mode("errorifexists").parquet(f"{table}/v={batch_id:012d}.{uuid.uuid4().hex[:12]}")

@@ -37,11 +37,12 @@ def test_dated_export_name_order_and_refusal(spark, scratch):
         write_dated_export(df, "line", ["row_key"], scratch, "school", date(2024, 3, 5))
 
 
-def test_key_value_lines_replace_earlier_output(spark, scratch):
+def test_key_value_lines_keep_existing_output(spark, scratch):
     df = spark.createDataFrame([("a", "b", 2)], "a string, b string, n bigint")
     write_key_values(df, ["a", "b", "n"], f"{scratch}/kv")
-    write_key_values(df.withColumn("n", F.lit(3)), ["a", "b", "n"], f"{scratch}/kv")
-    assert [r[0] for r in spark.read.text(f"{scratch}/kv").collect()] == ["a\tb\t3"]
+    with pytest.raises(Exception):
+        write_key_values(df.withColumn("n", F.lit(3)), ["a", "b", "n"], f"{scratch}/kv")
+    assert [r[0] for r in spark.read.text(f"{scratch}/kv").collect()] == ["a\tb\t2"]
 
 
 def test_lines_keep_spaces_and_empty_values(spark, scratch):
