@@ -29,6 +29,8 @@ from tessera.sources.tables import CELL_SCHEMA, table_path
 from tessera.streaming.upserts import read_latest, upsert_batch
 
 URL_SCHEMA = "row_key string, url string"
+# Files read per micro-batch by the registered jobs, so a large backlog becomes bounded batches.
+FILES_PER_BATCH = 1000
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -78,7 +80,9 @@ def stream_newest_cells(
 def stream_newest_listing_cells(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The newest version of every listing cell, maintained from the listing rows as a stream."""
     src = table_path(base, "listing_cells")
-    return stream_newest_cells(spark, src, _folder(spark, "stream_newest_listing_cells", src, out))
+    return stream_newest_cells(
+        spark, src, _folder(spark, "stream_newest_listing_cells", src, out), max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def stream_house_urls(
@@ -117,7 +121,9 @@ def stream_house_urls(
 def stream_house_url_upserts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each house's lookup URL, kept up to date as address cells stream in."""
     src = table_path(base, "house_cells")
-    return stream_house_urls(spark, src, _folder(spark, "stream_house_url_upserts", src, out))
+    return stream_house_urls(
+        spark, src, _folder(spark, "stream_house_url_upserts", src, out), max_files_per_trigger=FILES_PER_BATCH
+    )
 
 
 def stream_filtered_tokens(
@@ -162,4 +168,4 @@ def stream_bloom_filter_tokens(spark: SparkSession, base: str, out: str | None =
     src = table_path(base, "corpus_lines")
     filter_path = ensure_member_filter(spark, base)
     folder = _folder(spark, "stream_bloom_filter_tokens", src, out) + "-" + filter_path.rsplit("/", 1)[-1]
-    return stream_filtered_tokens(spark, src, filter_path, folder)
+    return stream_filtered_tokens(spark, src, filter_path, folder, max_files_per_trigger=FILES_PER_BATCH)
