@@ -4,9 +4,10 @@ Input is the output of :func:`site_cells`: the current cells of each table, tagg
 table's ``source_idx`` and the row's ``entity_id``. Later tables win over earlier ones, and
 within a table the greater row key wins, so ``(source_idx, row_key)`` orders the candidates.
 
-All per-entity work is one ``groupBy('entity_id')`` with partial aggregation. Arrays are built
-from values that were made distinct first, so an entity with very many cells sends each map
-partition's distinct comments, not its raw rows, through the shuffle.
+All per-entity work is one ``groupBy('entity_id')`` with partial aggregation. Comment arrays are
+sets, deduplicated on the map side, so an entity with very many cells sends each map partition's
+distinct comments, not its raw rows, through the shuffle. :func:`entity_cell_bags` keeps every
+cell by definition, so its array is as large as the entity's cells.
 """
 
 from __future__ import annotations
