@@ -91,12 +91,35 @@ def contributions(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     return sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("share"))
 
 
-def rank_step(ranks: DataFrame, edges: DataFrame, n: int, damping: float = DAMPING, dangling_mass: float = 0.0) -> DataFrame:
-    """One step: new ``rank`` per node, with the old one kept as ``prev_rank`` for the deltas."""
-    share = contributions(ranks, edges)
-    spread = dangling_mass / n
-    new = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("share"), F.lit(0.0)) + F.lit(spread))
-    return ranks.join(share, "node", "left").select("node", new.alias("rank"), F.col("rank").alias("prev_rank"), "dangling")
+def rank_step(
+    ranks: DataFrame,
+    edges: DataFrame,
+    n: int,
+    damping: float = DAMPING,
+    dangling_mass: float = 0.0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """One step: new ``rank`` per node, with the old one kept as ``prev_rank`` for the deltas.
+
+    The shares sent along the edges and each node's own previous row are summed in one
+    ``groupBy('node')`` with partial aggregation, so a page that receives a large share of all
+    links is reduced on the map side and no second join is needed. With ``partitions`` (the
+    partition count of ``edges``, hash-partitioned by source) the rank table is partitioned to
+    match the edges, so the edges are not shuffled.
+    """
+    senders = ranks.repartition(partitions, "node") if partitions else ranks
+    sent = edges.join(senders.select(F.col("node").alias("src"), "rank"), "src").select(
+        F.col("dst").alias("node"),
+        (F.col("rank") * F.col("w")).alias("share"),
+        F.lit(None).cast("double").alias("prev"),
+        F.lit(None).cast("int").alias("flag"),
+    )
+    own = ranks.select("node", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), F.col("dangling").cast("int").alias("flag"))
+    summed = sent.unionByName(own).groupBy("node").agg(
+        F.sum("share").alias("share"), F.max("prev").alias("prev_rank"), F.max("flag").alias("flag")
+    )
+    new = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("share") + F.lit(dangling_mass / n))
+    return summed.select("node", new.alias("rank"), "prev_rank", (F.col("flag") == 1).alias("dangling"))
 
 
 def delta_columns(n: int) -> list:
@@ -161,12 +184,14 @@ class RankRun:
         """The stored weighted edges ``(src, dst, w)``, read from the run's folder."""
         return self._stored("edges", lambda: weighted_edges(self.links()))
 
+    def _partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def edges(self) -> DataFrame:
         """The weighted edges partitioned by source and cached for the steps (see :meth:`close`)."""
         if self._edges is None:
             stored = self.edge_table()
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._edges = stored.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            self._edges = stored.repartition(self._partitions(), "src").persist(StorageLevel.MEMORY_AND_DISK)
         return self._edges
 
     def completed(self) -> int:
@@ -191,7 +216,7 @@ class RankRun:
             mass = self.stats(done)[2] if (self.mode == "redistribute" and done > 0) else (
                 self._initial_mass(prev) if self.mode == "redistribute" else 0.0
             )
-            step = rank_step(prev, self.edges(), self.n, self.damping, mass)
+            step = rank_step(prev, self.edges(), self.n, self.damping, mass, self._partitions())
             observed = Observation(f"pagerank-step-{done + 1}")
             watched = step.observe(observed, *delta_columns(self.n))
             fs.publish(self.spark, lambda tmp: watched.write.parquet(tmp), self.iter_path(done + 1))
