@@ -10,10 +10,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_id
 from tessera.operators import profiles
-from tessera.operators.cells import newest_cells, pivot_newest, delimited_records, union_cells
+from tessera.operators.cells import delimited_records, newest_cells, pivot_newest, union_cells
+from tessera.operators.ordering import positions_within_groups
 from tessera.plans.common import (
     BUCKET_SQL,
     ENTITY_SQL,
@@ -66,6 +68,27 @@ FROM {site_cells_sql()} GROUP BY entity_id
 """
 
 
+def entity_cells_exploded(spark: SparkSession, base: str) -> DataFrame:
+    """Every current property cell of both tables with its 1-based position within its entity,
+    in ``(source_idx, row_key, qualifier)`` order: the content of :func:`entity_cell_bags` as rows.
+
+    Positions are computed without gathering an entity into one task, so entities with millions
+    of cells are handled like small ones.
+    """
+    cells = _site_cells(spark, base).select(
+        "entity_id", F.col("source_idx").cast("int").alias("source_idx"), "row_key", "qualifier", "value"
+    )
+    placed = positions_within_groups(cells, "entity_id", ["source_idx", "row_key", "qualifier"], pos_col="position")
+    return placed.select("entity_id", F.col("position").cast("bigint").alias("position"), "source_idx", "row_key", "qualifier", "value")
+
+
+ENTITY_CELLS_EXPLODED_SQL = f"""
+SELECT entity_id, row_number() OVER (PARTITION BY entity_id ORDER BY source_idx, row_key, qualifier) AS position,
+       source_idx::INTEGER AS source_idx, row_key, qualifier, value
+FROM {site_cells_sql()}
+"""
+
+
 def classify_listing_qualifiers(spark: SparkSession, base: str) -> DataFrame:
     """Every property qualifier of both tables with its profile bucket and number of current cells."""
     return profiles.qualifier_buckets(_site_cells(spark, base))

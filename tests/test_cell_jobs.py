@@ -15,6 +15,7 @@ CASES = [
     (sites.newest_listing_cells, sites.NEWEST_LISTING_CELLS_SQL),
     (sites.union_site_cells, sites.UNION_SITE_CELLS_SQL),
     (sites.entity_cell_bags, sites.ENTITY_CELL_BAGS_SQL),
+    (sites.entity_cells_exploded, sites.ENTITY_CELLS_EXPLODED_SQL),
     (sites.classify_listing_qualifiers, sites.CLASSIFY_LISTING_QUALIFIERS_SQL),
     (sites.latest_attribute_values, sites.LATEST_ATTRIBUTE_VALUES_SQL),
     (sites.distinct_entity_comments, sites.DISTINCT_ENTITY_COMMENTS_SQL),
