@@ -140,13 +140,18 @@ def step_deltas(ranks: DataFrame, n: int) -> DataFrame:
 
 @dataclass
 class RankRun:
-    """Handle on a stored iteration sequence; iterations are computed on demand and kept."""
+    """Handle on a stored iteration sequence; iterations are computed on demand and kept.
+
+    Iterations live in ``folder``; the graph tables (links, pages, nodes, weighted edges) in
+    ``graph_folder``, which defaults to ``folder``.
+    """
 
     spark: SparkSession
     folder: str
     graph: LinkGraph
     mode: str = "drop"
     damping: float = DAMPING
+    graph_folder: str | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in ("drop", "redistribute"):
@@ -159,8 +164,9 @@ class RankRun:
         return f"{self.folder}/iter={i:05d}"
 
     def _stored(self, name: str, build) -> DataFrame:
-        """A graph table stored once in the run's folder; later calls and resumed runs read it."""
-        path = f"{self.folder}/{name}"
+        """A graph table stored once (in ``graph_folder`` when given, so runs in different modes
+        over the same input share it); later calls and resumed runs read it."""
+        path = f"{self.graph_folder or self.folder}/{name}"
         if not fs.is_complete(self.spark, path):
             fs.publish(self.spark, lambda tmp: build().write.parquet(tmp), path)
         return self.spark.read.parquet(path)

@@ -39,11 +39,12 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 def rank_run(spark: SparkSession, base: str, mode: str = "drop", damping: float = DAMPING, folder: str | None = None) -> RankRun:
     """The stored iteration sequence for the link lines of ``base``."""
     src = table_path(base, "link_lines")
+    graph_folder = None
     if folder is None:
-        folder = state_folder(
-            spark, f"pagerank_{mode}", tessera.__version__, fs.qualified(spark, src), fs.file_stamp(spark, src), damping
-        )
-    return RankRun(spark, folder, link_graph(_lines(spark, base)), mode, damping)
+        identity = (tessera.__version__, fs.qualified(spark, src), fs.file_stamp(spark, src))
+        folder = state_folder(spark, f"pagerank_{mode}", *identity, damping)
+        graph_folder = state_folder(spark, "pagerank_graph", *identity)
+    return RankRun(spark, folder, link_graph(_lines(spark, base)), mode, damping, graph_folder)
 
 
 def _final(run: RankRun, steps: int, with_iteration: bool = True) -> DataFrame:
