@@ -83,3 +83,15 @@ def test_school_csv_round_trip(spark, root, scratch):
     assert got.keys() == want.keys()
     for k, row in want.items():
         assert tuple("" if v is None else v for v in row) == tuple("" if v is None else v for v in got[k])
+
+
+def test_command_line_lists_and_runs_jobs(spark, root, scratch, capsys):
+    from tessera.__main__ import _jobs, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "merge_listing_profiles:" in listed and "export_cell_table" not in listed
+    assert len(_jobs()) >= 60
+    base = os.path.join(root, "sf0.001")
+    assert main(["run", "bloom_filter_size", base, "--show", "0", "--save", f"{scratch}/size"]) == 0
+    assert spark.read.parquet(f"{scratch}/size").count() == 1
