@@ -46,3 +46,19 @@ def test_export_reads_one_aggregation(spark, root):
     cells = read_cells(spark, os.path.join(root, "sf0.001"), "school_cells")
     plan = _plan(pivot_newest(cells, ["Phone", "Locale"]))
     assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [friends.friend_candidate_ranks, friends.recommend_friends_hub_capped, keyvalues.sorted_key_groups, sites.entity_cells_exploded],
+    ids=lambda j: j.__name__,
+)
+def test_group_rankings_stay_partitioned(spark, root, job):
+    df = job(spark, os.path.join(root, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "SinglePartition" not in plan
+
+
+def test_top_k_lists_trim_before_the_shuffle(spark, root):
+    plan = _plan(friends.recommend_friends_hub_capped(spark, os.path.join(root, "sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
