@@ -120,8 +120,9 @@ def enrich_house_urls(
     """A new snapshot of the house table with a fresh ``property:Ewalkurl`` cell on every row key.
 
     Stale URL cells are replaced and the other cells keep their value and ts. The snapshot is
-    written to ``<out>/snapshot``, never over the table being read; enriching the snapshot again
-    gives the same cells (the URL cells' ts is the run's time).
+    published whole to ``<out>/snapshot``, never over the table being read; rerunning with the
+    same ``out`` after a stop returns the same snapshot, and enriching the snapshot again gives
+    the same cells (the URL cells' ts is the run's time).
     """
     folder = output_folder(spark, "enrich_house_urls", out)
     ts = int(time.time() * 1000) if run_ts is None else run_ts

@@ -76,10 +76,12 @@ def write_grouped_report(
 
 
 def write_snapshot(df: DataFrame, path: str, inputs: list[str] = ()) -> str:
-    """A new Parquet snapshot at ``path``; refuses a destination that holds one of its inputs.
+    """A Parquet snapshot at ``path``, written once; refuses a destination that holds one of its inputs.
 
     Overwriting a table that the same plan reads would delete the data before it is read, so the
-    destination must be new: the write fails if ``path`` already exists.
+    destination must differ from every input. The snapshot is written under a temporary name and
+    renamed into place, so ``path`` is either complete or absent; if a complete snapshot is
+    already there (a rerun after a stop), it is kept and returned unchanged.
     """
     spark = df.sparkSession
     dest = fs.qualified(spark, path).rstrip("/")
@@ -87,5 +89,13 @@ def write_snapshot(df: DataFrame, path: str, inputs: list[str] = ()) -> str:
         s = fs.qualified(spark, src).rstrip("/")
         if dest == s or dest.startswith(s + "/") or s.startswith(dest + "/"):
             raise ValueError(f"snapshot destination {path} overlaps its input {src}")
-    df.write.mode("errorifexists").parquet(path)
+    if not fs.is_complete(spark, path):
+        fs.publish(spark, lambda tmp: df.write.parquet(tmp), path)
+    return path
+
+
+def write_lines_once(df: DataFrame, line: Column | str, path: str) -> str:
+    """Like :func:`write_lines`, but a complete earlier output at ``path`` is kept (reruns are no-ops)."""
+    if not fs.is_complete(df.sparkSession, path):
+        fs.publish(df.sparkSession, lambda tmp: write_lines(df, line, tmp), path)
     return path

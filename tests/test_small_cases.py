@@ -187,3 +187,16 @@ def test_legacy_enrich_style(spark, scratch):
     out = addresses.url_cells(cells, 5, "https://example.com/find?v=1", style="legacy")
     urls = [r["value"] for r in out.where("qualifier = 'Ewalkurl'").collect()]
     assert urls == ["https://example.com/find?v=1&street=Elm&where=null"]
+
+
+def test_rerun_with_same_folder_returns_the_same_snapshot(spark, root, scratch):
+    import os
+
+    base = os.path.join(root, "odd")
+    first = spark_rows(houses.enrich_house_urls(spark, base, out=f"{scratch}/e", run_ts=1))
+    again = spark_rows(houses.enrich_house_urls(spark, base, out=f"{scratch}/e", run_ts=2))
+    assert again == first
+    from tessera.plans import schools
+
+    once = spark_rows(schools.prune_blank_schools(spark, base, out=f"{scratch}/p"))
+    assert spark_rows(schools.prune_blank_schools(spark, base, out=f"{scratch}/p")) == once
