@@ -29,7 +29,9 @@ from tessera.sources.tables import CELL_SCHEMA, table_path
 from tessera.streaming.upserts import read_latest, upsert_batch
 
 URL_SCHEMA = "row_key string, url string"
-# Files read per micro-batch by the registered jobs, so a large backlog becomes bounded batches.
+# Files read per micro-batch by the append-only token stream, so a large backlog becomes bounded
+# batches. The upsert streams take whatever is available per batch: each of their batches
+# rewrites the current table, so fewer, larger batches cost less.
 FILES_PER_BATCH = 1000
 
 
@@ -80,9 +82,7 @@ def stream_newest_cells(
 def stream_newest_listing_cells(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The newest version of every listing cell, maintained from the listing rows as a stream."""
     src = table_path(base, "listing_cells")
-    return stream_newest_cells(
-        spark, src, _folder(spark, "stream_newest_listing_cells", src, out), max_files_per_trigger=FILES_PER_BATCH
-    )
+    return stream_newest_cells(spark, src, _folder(spark, "stream_newest_listing_cells", src, out))
 
 
 def stream_house_urls(
@@ -121,9 +121,7 @@ def stream_house_urls(
 def stream_house_url_upserts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each house's lookup URL, kept up to date as address cells stream in."""
     src = table_path(base, "house_cells")
-    return stream_house_urls(
-        spark, src, _folder(spark, "stream_house_url_upserts", src, out), max_files_per_trigger=FILES_PER_BATCH
-    )
+    return stream_house_urls(spark, src, _folder(spark, "stream_house_url_upserts", src, out))
 
 
 def stream_filtered_tokens(
