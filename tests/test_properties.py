@@ -101,3 +101,25 @@ def test_enrich_urls_equal_export_urls(spark, root, scratch):
     snap = houses.enrich_house_urls(spark, base, out=scratch, run_ts=7)
     urls = snap.where((F.col("qualifier") == "Ewalkurl") & (F.col("family") == "property")).select("row_key", "value")
     assert spark_rows(urls) == duck_rows(base, houses.EXPORT_HOUSE_URLS_SQL)
+
+
+def test_wide_to_cells_to_wide_round_trip(spark):
+    from tessera.operators.cells import cells_from_wide, pivot_newest
+
+    # made-up school rows for the test, with spaces, commas, non-ASCII and a missing value
+    wide = spark.createDataFrame(
+        [("s$1", "North, High", " 12 "), ("s$2", "Åsa Skola", None), ("s$3", "", "7")],
+        "row_key string, `Institution Name` string, Phone string",
+    )
+    back = pivot_newest(cells_from_wide(wide, "row_key", "property"), ["Institution Name", "Phone"], fill=None)
+    assert spark_rows(back) == spark_rows(wide)
+
+
+def test_upsert_is_idempotent(spark, root):
+    from tessera.operators.cells import newest_cells, upsert_cells
+
+    cells = newest_cells(spark.read.parquet(os.path.join(root, "odd", "house_cells.parquet")))
+    updates = cells.where(F.col("qualifier") == "price").withColumn("value", F.lit("$1"))
+    once = upsert_cells(cells, updates)
+    assert spark_rows(upsert_cells(once, updates)) == spark_rows(once)
+    assert once.count() == cells.count()
