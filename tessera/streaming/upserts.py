@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.sources import fs
 
@@ -41,11 +42,20 @@ def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def upsert_batch(updates: DataFrame, batch_id: int, table: str, keys: Sequence[str], schema: str) -> None:
-    """Write version ``batch_id`` of ``table``: the previous version with ``updates`` upserted by ``keys``."""
+    """Write version ``batch_id`` of ``table``: the previous version with ``updates`` upserted by ``keys``.
+
+    The previous version and the batch are stacked and, per key, the batch's row wins; the batch
+    is read once, so the stream's stateful step runs once per micro-batch.
+    """
     spark = updates.sparkSession
     prev_path = latest_version(spark, table, before=batch_id)
     cols = [f.name for f in spark.createDataFrame([], schema).schema.fields]
     rows = updates.select(*cols)
     if prev_path is not None:
-        rows = spark.read.parquet(prev_path).join(rows.select(*keys), list(keys), "left_anti").select(*cols).unionByName(rows)
+        values = [c for c in cols if c not in keys]
+        stacked = spark.read.parquet(prev_path).select(*cols, F.lit(0).alias("_prio")).unionByName(
+            rows.select(*cols, F.lit(1).alias("_prio"))
+        )
+        best = F.max_by(F.struct(*values), F.col("_prio")).alias("_row")
+        rows = stacked.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*cols)
     rows.write.mode("errorifexists").parquet(f"{table}/v={batch_id:012d}.{uuid.uuid4().hex[:12]}")
