@@ -200,3 +200,17 @@ def test_rerun_with_same_folder_returns_the_same_snapshot(spark, root, scratch):
 
     once = spark_rows(schools.prune_blank_schools(spark, base, out=f"{scratch}/p"))
     assert spark_rows(schools.prune_blank_schools(spark, base, out=f"{scratch}/p")) == once
+
+
+def test_row_key_forms(spark):
+    from tessera.functions import key_form
+
+    keys = ["l$12", "plain", "a$", "a$$1", "l$12$v2", "$5", "$"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = dict((r[0], r[1]) for r in df.select("k", key_form("k")).collect())
+    assert got == {
+        "l$12": None, "plain": "no_segment", "a$": "empty_segment", "a$$1": "empty_segment",
+        "l$12$v2": "extra_segment", "$5": None, "$": "empty_segment",
+    }
+    ids = dict((r[0], r[1]) for r in df.select("k", entity_id("k")).collect())
+    assert ids == {"l$12": "12", "plain": "plain", "a$": "a$", "a$$1": "a$$1", "l$12$v2": "12", "$5": "5", "$": "$"}
