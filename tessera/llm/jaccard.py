@@ -19,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.groups import components, in_blocks, roots, whole_groups
-from tessera.llm.store import stored
+from tessera.llm.store import stored, unused_name
 from tessera.llm.words import Words, mix, text_slices
 
 COORDINATES = 64
@@ -33,18 +33,22 @@ BUCKET_ROWS = 400
 BLOCK_WORDS = 400_000
 _SLOPES = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
-SET_TYPE = "doc_id long, node long, shingles long, words long, sketch binary"
+SET_TYPE = "doc_id long, content long, node long, shingles long, words long, sketch binary"
 BUCKET_TYPE = "bucket long, node long, sketch binary"
 
 
 def jaccard_links(docs: DataFrame, words: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``class_id``, ``n_links``.
+    """One row per row of ``docs`` (``doc_id``, ``text``), with these columns:
 
-    ``class_id`` is the smallest ``doc_id`` reachable over links, and ``n_links`` the number of other
-    rows whose n-gram sets have a similarity of at least ``threshold``; repeated rows and equal texts
-    are links too. A text of one to four words has one n-gram of all its words. Null texts and texts
-    without words link with nothing. ``recall`` is the chance to find a pair right at the threshold;
-    more similar pairs are found more often, and so are pairs that are also connected through others.
+    - ``doc_id`` and ``content``, a 64-bit hash of the text,
+    - ``class_id``: the smallest ``doc_id`` reachable over links,
+    - ``n_links``: the number of other rows whose n-gram sets have a similarity of at least
+      ``threshold``; repeated rows and equal texts are links too,
+    - ``first``: whether its set has the smallest ``doc_id`` of the class, and it is that row.
+
+    A text of one to four words has one n-gram of all its words. Null texts and texts without words
+    link with nothing. ``recall`` is the chance to find a pair right at the threshold; more similar
+    pairs are found more often, and so are pairs that are also connected through others.
     """
     sets = stored(_sets(docs, words), "shingle-sets")
     nodes = stored(
@@ -59,18 +63,40 @@ def jaccard_links(docs: DataFrame, words: int = 5, threshold: float = 0.8, recal
     degree = links.groupBy("node").agg(F.sum("links").alias("links"))
     by_node = nodes.join(found, "node", "left").join(degree, "node", "left")
     by_node = by_node.select("node", "doc_id", F.coalesce("component", "node").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    smallest = by_node.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    by_node = by_node.join(smallest, "component").select("node", "class_id", "n_links")
+    chosen = by_node.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("chosen"))
+    by_node = by_node.join(chosen, "component").select("node", "chosen", "n_links")
+    blank, chosen = F.col("chosen").isNull(), F.col("chosen")
     return (
-        sets.select("doc_id", F.when(F.col("shingles") > 0, F.col("node")).alias("node"))
+        sets.select("doc_id", "content", F.when(F.col("shingles") > 0, F.col("node")).alias("node"))
         .join(by_node, "node", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select(
+            "doc_id",
+            F.when(blank, F.col("doc_id")).otherwise(chosen["doc_id"]).alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            "content",
+            (blank | ((chosen["node"] == F.col("node")) & chosen["doc_id"].eqNullSafe(F.col("doc_id")))).alias("first"),
+        )
     )
 
 
+def one_of_each(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with one row of each class of near duplicates; the settings are those of ``jaccard_links``.
+
+    Repeated rows count as near duplicates. Different texts under one ``doc_id`` are different documents.
+    """
+    content, first = unused_name(docs, "_content"), unused_name(docs, "_first")
+    links = jaccard_links(docs, **settings).where("first").select(F.col("content").alias(content), F.col("doc_id").alias(first)).distinct()
+    rows = docs.withColumn(content, _content()).join(links, content).where(F.col("doc_id").eqNullSafe(F.col(first)))
+    return rows.dropDuplicates([content, first]).select(*(f"`{c}`" for c in docs.columns))
+
+
+def _content() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate classes of the table ``documents``; see ``jaccard_links``."""
-    return jaccard_links(spark.read.parquet(f"{base}/documents.parquet"))
+    return jaccard_links(spark.read.parquet(f"{base}/documents.parquet")).select("doc_id", "class_id", "n_links")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -88,11 +114,11 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                     sizes.append(len(own))
                     sketches.append(_sketch(own))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.array(node, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(text.counts.astype(np.int64)), pa.array(sketches, pa.binary())],
-                    names=["doc_id", "node", "shingles", "words", "sketch"],
+                    [part.column("doc_id"), part.column("content"), pa.array(np.array(node, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(text.counts.astype(np.int64)), pa.array(sketches, pa.binary())],
+                    names=["doc_id", "content", "node", "shingles", "words", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SET_TYPE)
+    return docs.select(F.col("doc_id").cast("long"), _content().alias("content"), F.col("text").cast("string")).mapInArrow(sketch, SET_TYPE)
 
 
 def _sketch(hashes: np.ndarray) -> bytes:
