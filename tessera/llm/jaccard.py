@@ -226,7 +226,8 @@ def _exact(docs: DataFrame, nodes: DataFrame, groups: DataFrame, words: int, thr
     """Per set and block: how many rows it links with there (``links``) and its root among them."""
     grouped = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     members = stored(nodes.join(grouped, "node").select("component", "node", "doc_id", "copies", "words"), "proposed-groups")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(members, "doc_id")
+    wanted = stored(members.select("doc_id").distinct(), "proposed-documents")  # small enough to broadcast unless most texts have copies
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi").join(members, "doc_id")
     blocks = in_blocks(members, "component", "node", "words", BLOCK_WORDS).select("node", "block", "part", "alone")
     dealt = texts.select("node", "copies", "text").join(blocks, "node").repartition("block").sortWithinPartitions("block")
 
