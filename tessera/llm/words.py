@@ -17,6 +17,8 @@ SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+SIGNS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -52,17 +54,18 @@ class Words:
     """The words of the texts in one Arrow string column; null counts as empty.
 
     ``starts`` and ``ends`` are byte bounds in ``data``, ``owner`` the text a word belongs to,
-    ``first`` the index of each text's first word (one entry more than texts).
+    ``first`` the index of each text's first word (one entry more than texts). ``gaps`` says for each
+    byte value whether it separates words.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, gaps: np.ndarray = SPACE):
         column = column.fill_null("").cast(pa.large_string())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         raw = column.buffers()[2]
         everything = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
         self.data = everything[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
-        inside = ~SPACE[self.data]
+        inside = ~gaps[self.data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
