@@ -98,6 +98,21 @@ class Tokens:
                 self.repeats.append((last[same], i))
             last[same] = i
 
+    def observed(self) -> Iterator[tuple[str, int, int]]:
+        """What the patterns say of shapes, neighbours and repeats, as keys to count.
+
+        A token that they miss but that repeats one they found is unlabelled, not a counterexample.
+        """
+        label = np.where(self.known < 0, OTHER, self.known)
+        for links in (self.repeats, reversed(self.repeats)):
+            for i, j in links:
+                for missed, seen in ((i, j), (j, i)):
+                    if self.known[missed] < 0 and label[seen] != OTHER:
+                        label[missed] = -1
+        yield from ((shape, int(k), 0) for shape, k in zip(self.shapes, label) if k >= 0)
+        for name, links in (("beside", self.beside), ("repeat", self.repeats)):
+            yield from ((name, int(label[i]), int(label[j])) for i, j in links if label[i] >= 0 and label[j] >= 0)
+
 
 class Model:
     """Log potentials: of a label given a token's shape, of neighbours, and of repeats."""
@@ -173,11 +188,7 @@ def train_model(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 if text and MARKED.search(text):
-                    tokens = Tokens(text, *pattern_spans(text))
-                    label = np.where(tokens.known < 0, OTHER, tokens.known).tolist()
-                    seen.update((shape, k, 0) for shape, k in zip(tokens.shapes, label))
-                    seen.update(("beside", label[i], label[j]) for i, j in tokens.beside)
-                    seen.update(("repeat", label[i], label[j]) for i, j in tokens.repeats)
+                    seen.update(Tokens(text, *pattern_spans(text)).observed())
         rows = [(*key, n) for key, n in seen.items()]
         yield pa.RecordBatch.from_pylist([dict(zip(("name", "a", "b", "n"), row)) for row in rows], pa.schema([("name", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 
