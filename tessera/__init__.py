@@ -10,4 +10,4 @@ The package is organised by what a module holds:
 - ``streaming``: Structured Streaming versions of the jobs that must run continuously.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from tessera.session import build_session
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     fn = jobs[args.job]
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.base, **kwargs)

@@ -96,7 +96,7 @@ def persist_bloom(spark: SparkSession, params: BloomParams, words: DataFrame, pa
             "n_members bigint, m bigint, k int, hash string",
         ).coalesce(1).write.parquet(f"{tmp}/params")
 
-    fs.publish(spark, write, path)
+    fs.publish(spark, write, path, marker="params/_SUCCESS")
 
 
 def load_bloom(spark: SparkSession, path: str) -> tuple[BloomParams, DataFrame]:
@@ -140,7 +140,6 @@ def bloom_filter_rows(
     col: str,
     params: BloomParams,
     words: DataFrame,
-    exact_members: DataFrame | None = None,
     max_words: int = MAX_WORDS,
     max_literal_words: int = MAX_LITERAL_WORDS,
     bits: Column | None = None,
@@ -148,8 +147,8 @@ def bloom_filter_rows(
     """Rows of ``df`` whose ``col`` may be a member; members are never dropped, repeats stay.
 
     ``bits`` may pass an already loaded constant from :func:`bits_constant`. Filters above
-    ``max_words`` words are not shipped to tasks; ``exact_members`` (one column of member values)
-    is then required and an exact semi join is used.
+    ``max_words`` words are not shipped to tasks: the bits of the distinct values are then looked up by
+    a join with ``words``. The rows returned are the same at every size.
     """
     spark = df.sparkSession
     if bits is not None or params.n_words <= min(max_literal_words, max_words):
@@ -161,10 +160,14 @@ def bloom_filter_rows(
         bound = df.select("*", sub.alias("_bloom_bits"))
         test = F.forall(positions, lambda p: bit_test(F.col("_bloom_bits"), p))
         return bound.where(F.coalesce(test, F.lit(False))).drop("_bloom_bits")
-    if exact_members is None:
-        raise ValueError("filter too large to ship; pass exact_members for an exact semi join")
-    keys = exact_members.select(F.col(exact_members.columns[0]).alias("_m")).distinct()
-    return df.join(keys, F.col(col) == F.col("_m"), "left_semi")
+    values = df.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    asked = values.select("_value", F.posexplode(F.array(*_positions(F.col("_value"), params))).alias("_test", "_pos"))
+    stored = words.select(F.col("word_idx").alias("_word"), F.col("bits").alias("_bits"))
+    hits = asked.join(stored, (F.col("_pos") / 64).cast("bigint") == F.col("_word")).where(
+        F.bit_get("_bits", (F.col("_pos") % 64).cast("int")) == 1
+    )
+    kept = hits.groupBy("_value").count().where(F.col("count") == params.k)
+    return df.join(kept, F.col(col) == F.col("_value"), "left_semi")
 
 
 def bloom_join(
@@ -182,7 +185,7 @@ def bloom_join(
     its false positives. ``how`` is ``left_semi`` or ``inner``.
     """
     keys = small.select(on).distinct()
-    pre = bloom_filter_rows(large, on, params, words, exact_members=keys, max_words=max_words)
+    pre = bloom_filter_rows(large, on, params, words, max_words=max_words)
     if how == "left_semi":
         return pre.join(keys, on, "left_semi")
     if how == "inner":

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import run_folder
+from tessera.sources import fs
 
 SITE_TABLES = ("listing_cells", "host_cells")
 CELL_DUMPS = ("listing_cells", "host_cells", "school_cells", "house_cells")
@@ -14,6 +18,22 @@ def output_folder(spark: SparkSession, job: str, out: str | None) -> str:
     return out.rstrip("/") if out else run_folder(spark, job)
 
 
+def new_output(spark: SparkSession, job: str, out: str | None) -> str:
+    """A new folder for this run's outputs below ``out``, so that a rerun replaces what readers see.
+
+    :func:`current_output` names the newest finished run.
+    """
+    if not out:
+        return run_folder(spark, job)
+    return f"{out.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_output(spark: SparkSession, out: str, name: str) -> str | None:
+    """The output called ``name`` of the newest run below ``out`` that finished it."""
+    runs = [f"{out.rstrip('/')}/{run}/{name}" for run in fs.child_names(spark, out) if run.startswith("run-")]
+    return next((path for path in reversed(runs) if fs.is_complete(spark, path)), None)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet and return a DataFrame over the written files.
 

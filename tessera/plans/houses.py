@@ -10,7 +10,7 @@ from tessera.functions.urls import DEFAULT_LOOKUP_BASE
 from tessera.operators import addresses
 from tessera.operators.cells import newest_cells
 from tessera.plans.common import current_cells_sql, materialize, output_folder
-from tessera.sources.sinks import write_lines, write_snapshot
+from tessera.sources.sinks import snapshot_path, write_lines, write_snapshot
 from tessera.sources.tables import read_cells, table_path
 
 
@@ -120,12 +120,13 @@ def enrich_house_urls(
     """A new snapshot of the house table with a fresh ``property:Ewalkurl`` cell on every row key.
 
     Stale URL cells are replaced and the other cells keep their value and ts. The snapshot is
-    published whole to ``<out>/snapshot``, never over the table being read; rerunning with the
-    same ``out`` after a stop returns the same snapshot, and enriching the snapshot again gives
+    published whole to ``<out>/snapshot-<id>``, never over the table being read; the id stands for the
+    input, the URL's base and its style, so only a rerun with the same ones returns the same snapshot, and enriching the snapshot again gives
     the same cells (the URL cells' ts is the run's time).
     """
     folder = output_folder(spark, "enrich_house_urls", out)
     ts = int(time.time() * 1000) if run_ts is None else run_ts
     snapshot = addresses.url_cells(newest_cells(_cells(spark, base)), ts, base_url, style)
-    write_snapshot(snapshot, f"{folder}/snapshot", [table_path(base, "house_cells")])
-    return spark.read.parquet(f"{folder}/snapshot")
+    inputs = [table_path(base, "house_cells")]
+    path = snapshot_path(spark, folder, "snapshot", inputs, base_url, style)
+    return spark.read.parquet(write_snapshot(snapshot, path, inputs))

@@ -74,7 +74,7 @@ def bloom_filter_tokens(spark: SparkSession, base: str, out: str | None = None)
     folder = output_folder(spark, "bloom_filter_tokens", out)
     params, words = bloom.load_bloom(spark, ensure_member_filter(spark, base))
     tokens = clean_tokens(read_lines(spark, base, "corpus_lines"))
-    kept = bloom.bloom_filter_rows(tokens, "token", params, words, exact_members=_members(spark, base))
+    kept = bloom.bloom_filter_rows(tokens, "token", params, words)
     result = materialize(kept, f"{folder}/table")
     write_lines(result, "token", f"{folder}/tokens")
     return result

@@ -11,7 +11,7 @@ from tessera.functions.keys import entity_id
 from tessera.operators.cells import flag_blank_rows, keep_rows, missing_counts, newest_cells, pivot_newest, populated_rows
 from tessera.plans.common import ENTITY_SQL, current_cells_sql, materialize, output_folder
 from tessera.plans.sites import export_cell_table, export_lines_sql
-from tessera.sources.sinks import write_lines, write_lines_once, write_snapshot
+from tessera.sources.sinks import snapshot_path, write_lines, write_lines_once, write_snapshot
 from tessera.sources.tables import read_cells, table_path
 
 SCHOOL_EXPORT_COLUMNS = ("Institution Name", "Phone", "Locale", "Total Students", "Mailing Address")
@@ -65,9 +65,9 @@ SELECT row_key, {ENTITY_SQL} AS entity_id FROM ({_COUNTS_SQL}) WHERE n_none <> {
 def prune_blank_schools(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """A new snapshot of the school table without blank rows, plus the ids of kept rows.
 
-    The input is never touched; the snapshot goes to ``<out>/snapshot`` and the kept ids to
-    ``<out>/kept_ids``, each published whole. Rerunning with the same ``out`` after a stop returns
-    the same snapshot, and pruning the snapshot again removes nothing more.
+    The input is never touched; the snapshot goes to ``<out>/snapshot-<id>`` and the kept ids to
+    ``<out>/kept_ids-<id>``, each published whole, with an id that stands for the input. Rerunning on the
+    same input after a stop returns the same snapshot, and pruning the snapshot again removes nothing more.
     """
     folder = output_folder(spark, "prune_blank_schools", out)
     return prune_blank_rows(spark, read_cells(spark, base, "school_cells"), folder, [table_path(base, "school_cells")])
@@ -78,10 +78,9 @@ def prune_blank_rows(spark: SparkSession, cells: DataFrame, folder: str, inputs:
     flags = flag_blank_rows(current, reserved=RESERVED_META_CELLS)
     kept = flags.where(~F.col("is_blank"))
     snapshot = keep_rows(current, kept)
-    write_snapshot(snapshot, f"{folder}/snapshot", inputs)
-    result = spark.read.parquet(f"{folder}/snapshot")
+    result = spark.read.parquet(write_snapshot(snapshot, snapshot_path(spark, folder, "snapshot", inputs), inputs))
     kept_ids = result.select("row_key").distinct().select(entity_id("row_key").alias("id"))
-    write_lines_once(kept_ids, "id", f"{folder}/kept_ids")
+    write_lines_once(kept_ids, "id", snapshot_path(spark, folder, "kept_ids", inputs))
     return result
 
 

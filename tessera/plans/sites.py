@@ -25,6 +25,7 @@ from tessera.plans.common import (
     output_folder,
     site_cells_sql,
 )
+from tessera.session import run_folder
 from tessera.sources.sinks import write_dated_export, write_lines
 from tessera.sources.tables import read_cells
 
@@ -228,7 +229,7 @@ def export_cell_table(
     folder = output_folder(spark, f"export_{table}", out)
     wide = pivot_newest(read_cells(spark, base, table), columns, fill="").withColumn("entity_id", entity_id("row_key"))
     records = wide.select("row_key", "entity_id", delimited_records(wide, "entity_id", columns, sep).alias("line"))
-    result = materialize(records, f"{folder}/records")
+    result = materialize(records, f"{run_folder(spark, f'export_{table}')}/records")
     write_dated_export(result, "line", ["row_key"], folder, name, run_date)
     return result
 

@@ -16,12 +16,18 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
-    """A session with the settings the jobs are written for: AQE with skew handling, UTC, no UI."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "tessera") -> SparkSession:
+    """A session with the settings the jobs are written for: AQE with skew handling, UTC, no UI.
+
+    The master and the number of shuffle partitions are those submitted unless given here.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

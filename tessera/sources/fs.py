@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,23 +50,28 @@ def file_stamp(spark: SparkSession, path: str) -> str:
     return ";".join(sorted(parts))
 
 
-def publish(spark: SparkSession, write, path: str) -> str:
+def publish(spark: SparkSession, write, path: str, marker: str = "_SUCCESS") -> str:
     """Write a folder under a private temporary name, then rename it to ``path`` in one step.
 
-    ``write(tmp)`` produces the folder. Readers never see a half-written ``path``; if another run
-    published ``path`` first, that folder is kept and this run's temporary folder (made just now
-    by this call) is removed.
+    ``write(tmp)`` produces the folder, and ``marker`` is the file in it that shows that it is complete.
+    If another run published a complete ``path`` first, that one is kept and this run's temporary
+    folder (made just now by this call) is removed. An incomplete ``path`` is set aside under another
+    name. If the rename fails, the new data stays where it is and an error says where.
     """
-    import uuid
-
-    tmp = f"{path.rstrip('/')}.tmp-{uuid.uuid4().hex}"
+    tag = uuid.uuid4().hex
+    tmp = f"{path.rstrip('/')}.tmp-{tag}"
     write(tmp)
     fsys, src = _path(spark, tmp)
     _, dst = _path(spark, path)
     parent = dst.getParent()
     if parent is not None and not fsys.exists(parent):
         fsys.mkdirs(parent)
+    finished = f"{path.rstrip('/')}/{marker}"
+    if fsys.exists(dst) and not exists(spark, finished):
+        fsys.rename(dst, _path(spark, f"{path.rstrip('/')}.unfinished-{tag}")[1])
     if not fsys.exists(dst) and fsys.rename(src, dst):
         return path
-    fsys.delete(src, True)
-    return path
+    if exists(spark, finished):
+        fsys.delete(src, True)
+        return path
+    raise OSError(f"could not publish {path}; the finished data is in {tmp}")

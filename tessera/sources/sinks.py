@@ -6,9 +6,10 @@ retried; none collects data to the driver.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources import fs
@@ -75,13 +76,20 @@ def write_grouped_report(
     )
 
 
+def snapshot_path(spark: SparkSession, folder: str, name: str, inputs: list[str], *settings: object) -> str:
+    """Where the snapshot of these inputs, as they are now, made with these settings belongs in ``folder``."""
+    parts = [p for i in inputs for p in (fs.qualified(spark, i), fs.file_stamp(spark, i))]
+    return f"{folder}/{name}-{hashlib.sha1(repr((parts, settings)).encode()).hexdigest()[:16]}"
+
+
 def write_snapshot(df: DataFrame, path: str, inputs: list[str] = ()) -> str:
     """A Parquet snapshot at ``path``, written once; refuses a destination that holds one of its inputs.
 
     Overwriting a table that the same plan reads would delete the data before it is read, so the
     destination must differ from every input. The snapshot is written under a temporary name and
     renamed into place, so ``path`` is either complete or absent; if a complete snapshot is
-    already there (a rerun after a stop), it is kept and returned unchanged.
+    already there (a rerun after a stop), it is kept and returned unchanged; take the path from
+    :func:`snapshot_path`, so that other inputs or settings have another one.
     """
     spark = df.sparkSession
     dest = fs.qualified(spark, path).rstrip("/")

@@ -29,9 +29,7 @@ from tessera.sources.tables import CELL_SCHEMA, table_path
 from tessera.streaming.upserts import read_latest, upsert_batch
 
 URL_SCHEMA = "row_key string, url string"
-# Files read per micro-batch by the append-only token stream, so a large backlog becomes bounded
-# batches. The upsert streams take whatever is available per batch: each of their batches
-# rewrites the current table, so fewer, larger batches cost less.
+# Files read per micro-batch, so a large backlog becomes bounded batches.
 FILES_PER_BATCH = 1000
 
 
@@ -44,10 +42,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _folder(spark: SparkSession, job: str, src: str, out: str | None) -> str:
+def _folder(spark: SparkSession, job: str, src: str, out: str | None, *settings: object) -> str:
+    """``out``, or a stable folder for this job over ``src``; new files there continue the same stream."""
     if out:
         return out.rstrip("/")
-    return state_folder(spark, job, tessera.__version__, fs.qualified(spark, src), fs.file_stamp(spark, src))
+    return state_folder(spark, job, tessera.__version__, fs.qualified(spark, src), *settings)
 
 
 def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
@@ -73,16 +72,16 @@ def stream_newest_cells(
     table = f"{out}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, table, list(CELL_KEY), CELL_SCHEMA)
+        upsert_batch(batch, batch_id, table, CELL_SCHEMA)
 
     _run(newest.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint", trigger)
-    return read_latest(spark, table, CELL_SCHEMA)
+    return read_latest(spark, table, CELL_SCHEMA, CELL_KEY)
 
 
 def stream_newest_listing_cells(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The newest version of every listing cell, maintained from the listing rows as a stream."""
     src = table_path(base, "listing_cells")
-    return stream_newest_cells(spark, src, _folder(spark, "stream_newest_listing_cells", src, out))
+    return stream_newest_cells(spark, src, _folder(spark, "stream_newest_listing_cells", src, out), FILES_PER_BATCH)
 
 
 def stream_house_urls(
@@ -112,16 +111,16 @@ def stream_house_urls(
     table = f"{out}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(form_urls(batch, base_url), batch_id, table, ["row_key"], URL_SCHEMA)
+        upsert_batch(form_urls(batch, base_url), batch_id, table, URL_SCHEMA)
 
     _run(parts.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint", trigger)
-    return read_latest(spark, table, URL_SCHEMA)
+    return read_latest(spark, table, URL_SCHEMA, ["row_key"])
 
 
 def stream_house_url_upserts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each house's lookup URL, kept up to date as address cells stream in."""
     src = table_path(base, "house_cells")
-    return stream_house_urls(spark, src, _folder(spark, "stream_house_url_upserts", src, out))
+    return stream_house_urls(spark, src, _folder(spark, "stream_house_url_upserts", src, out), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_filtered_tokens(
@@ -165,5 +164,5 @@ def stream_bloom_filter_tokens(spark: SparkSession, base: str, out: str | None =
     """Corpus lines as a stream, filtered by the stored member Bloom filter, one row per passing token."""
     src = table_path(base, "corpus_lines")
     filter_path = ensure_member_filter(spark, base)
-    folder = _folder(spark, "stream_bloom_filter_tokens", src, out) + "-" + filter_path.rsplit("/", 1)[-1]
+    folder = _folder(spark, "stream_bloom_filter_tokens", src, out, filter_path)
     return stream_filtered_tokens(spark, src, filter_path, folder, max_files_per_trigger=FILES_PER_BATCH)

@@ -1,12 +1,9 @@
-"""A keyed table kept up to date from a stream, one snapshot version per micro-batch.
-
-Each micro-batch's updated rows replace the rows with the same key in the latest snapshot, and
-the result is written as a new version folder ``v=<batch_id>.<attempt>``. A batch that is run
-again after a failure reads the same earlier version and writes an identical new attempt, so
-replays are idempotent and nothing is ever deleted; together with the query's checkpoint this
-gives exactly-once results. Readers take the newest complete version (one with ``_SUCCESS``) and
-ignore attempts that did not finish. (With a table format that supports ``MERGE``, the same batch function would issue a
-merge instead of writing a version.)
+"""A keyed table kept up to date from a stream: every micro-batch adds only the rows it changed.
+
+A batch writes its updated rows to a new folder ``v=<batch_id>.<attempt>``, and readers take for each
+key the row of the latest batch. A batch that runs again after a failure writes another attempt with the
+same rows, of which readers take one complete one (with ``_SUCCESS``), so together with the query's
+checkpoint this gives exactly-once results. Nothing is rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -19,43 +16,33 @@ from pyspark.sql import functions as F
 
 from tessera.sources import fs
 
+BATCH = "_batch"
+
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Complete versions as ``(batch_id, folder name)``, oldest first."""
-    out = []
+def complete_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """One complete attempt of every batch."""
+    found: dict[int, str] = {}
     for name in fs.child_names(spark, table):
         batch = name[2:].split(".", 1)[0]
-        if name.startswith("v=") and batch.isdigit() and fs.is_complete(spark, f"{table}/{name}"):
-            out.append((int(batch), name))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    versions = [v for v in _versions(spark, table) if before is None or v[0] < before]
-    return f"{table}/{versions[-1][1]}" if versions else None
-
-
-def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The latest complete snapshot of ``table``, or an empty one with ``schema``."""
-    path = latest_version(spark, table)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
-
-
-def upsert_batch(updates: DataFrame, batch_id: int, table: str, keys: Sequence[str], schema: str) -> None:
-    """Write version ``batch_id`` of ``table``: the previous version with ``updates`` upserted by ``keys``.
-
-    The previous version and the batch are stacked and, per key, the batch's row wins; the batch
-    is read once, so the stream's stateful step runs once per micro-batch.
-    """
-    spark = updates.sparkSession
-    prev_path = latest_version(spark, table, before=batch_id)
-    cols = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    rows = updates.select(*cols)
-    if prev_path is not None:
-        values = [c for c in cols if c not in keys]
-        stacked = spark.read.parquet(prev_path).select(*cols, F.lit(0).alias("_prio")).unionByName(
-            rows.select(*cols, F.lit(1).alias("_prio"))
-        )
-        best = F.max_by(F.struct(*values), F.col("_prio")).alias("_row")
-        rows = stacked.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*cols)
+        if name.startswith("v=") and batch.isdigit() and int(batch) not in found and fs.is_complete(spark, f"{table}/{name}"):
+            found[int(batch)] = f"{table}/{name}"
+    return found
+
+
+def read_latest(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key of ``table``, or an empty table with ``schema``."""
+    empty = spark.createDataFrame([], schema)
+    paths = complete_batches(spark, table)
+    if not paths:
+        return empty
+    values = [c for c in empty.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), BATCH).alias("_row")
+    rows = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(*paths.values()).groupBy(*keys).agg(latest)
+    return rows.select(*(F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in empty.columns))
+
+
+def upsert_batch(updates: DataFrame, batch_id: int, table: str, schema: str) -> None:
+    """Add the rows of ``updates``, at most one for a key, as batch ``batch_id`` of ``table``."""
+    columns = updates.sparkSession.createDataFrame([], schema).columns
+    rows = updates.select(*columns, F.lit(batch_id).cast("bigint").alias(BATCH))
     rows.write.mode("errorifexists").parquet(f"{table}/v={batch_id:012d}.{uuid.uuid4().hex[:12]}")

@@ -70,8 +70,8 @@ def test_replayed_batch_rewrites_the_same_version(spark, scratch):
     schema = "k string, v string"
     first = spark.createDataFrame([("a", "1"), ("b", "1")], schema)
     second = spark.createDataFrame([("b", "2"), ("c", "2")], schema)
-    upsert_batch(first, 0, f"{scratch}/t", ["k"], schema)
-    upsert_batch(second, 1, f"{scratch}/t", ["k"], schema)
-    once = spark_rows(read_latest(spark, f"{scratch}/t", schema))
-    upsert_batch(second, 1, f"{scratch}/t", ["k"], schema)
-    assert spark_rows(read_latest(spark, f"{scratch}/t", schema)) == once == [("a", "1"), ("b", "2"), ("c", "2")]
+    upsert_batch(first, 0, f"{scratch}/t", schema)
+    upsert_batch(second, 1, f"{scratch}/t", schema)
+    once = spark_rows(read_latest(spark, f"{scratch}/t", schema, ["k"]))
+    upsert_batch(second, 1, f"{scratch}/t", schema)
+    assert spark_rows(read_latest(spark, f"{scratch}/t", schema, ["k"])) == once == [("a", "1"), ("b", "2"), ("c", "2")]

@@ -45,12 +45,12 @@ def test_cleaning_rule(spark):
 
 
 def test_token_filter_small_example(spark):
-    members = _lines(spark, ["test", "xiaowang", "xiao", "wang", "test"]).select(F.col("line").alias("member"))
+    members = _lines(spark, ["river", "stone", "moss", "river"]).select(F.col("line").alias("member"))
     params, words = bloom.build_bloom(members, "member", 0.01, capacity=10)
     assert (params.m, params.k) == (95, 7)
-    probes = clean_tokens(_lines(spark, ["test xiaowang", "xiao wang test", "test1 2xiaowang", "1xiao wa2ng atest"]))
+    probes = clean_tokens(_lines(spark, ["river bank", "moss on stone", "riverbed mossy", "ri7ver moss"]))
     kept = bloom.bloom_filter_rows(probes, "token", params, words)
-    assert sorted(r[0] for r in kept.collect()) == sorted(["test", "xiaowang", "xiao", "wang", "test"])
+    assert sorted(r[0] for r in kept.collect()) == ["moss", "moss", "river", "stone"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -70,12 +70,23 @@ def test_bloom_tokens_keep_members_and_few_others(spark, root, folder):
     assert all(clean[t] == n for t, n in counts.items())
 
 
-def test_oversized_filter_falls_back_to_exact_join(spark):
-    members = _lines(spark, ["a", "b"]).select(F.col("line").alias("member"))
-    params, words = bloom.build_bloom(members, "member")
-    probes = _lines(spark, ["a", "c", "a", "b"]).select(F.col("line").alias("token"))
-    kept = bloom.bloom_filter_rows(probes, "token", params, words, exact_members=members, max_words=0)
-    assert sorted(r[0] for r in kept.collect()) == ["a", "a", "b"]
+def test_filter_keeps_the_same_rows_at_every_size(spark):
+    members = spark.range(300).select(F.col("id").cast("string").alias("member"))
+    params, words = bloom.build_bloom(members, "member", 0.2)
+    probes = spark.range(3000).select(F.col("id").cast("string").alias("token")).union(spark.sql("SELECT NULL"))
+    shipped = spark_rows(bloom.bloom_filter_rows(probes, "token", params, words))
+    assert len(shipped) > 400  # false positives too
+    assert spark_rows(bloom.bloom_filter_rows(probes, "token", params, words, max_literal_words=0)) == shipped
+    assert spark_rows(bloom.bloom_filter_rows(probes, "token", params, words, max_words=0)) == shipped
+
+
+@pytest.mark.parametrize("max_words", [0, 1 << 20])
+def test_inner_bloom_join(spark, max_words):
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, s string")
+    large = spark.createDataFrame([(1, 10), (3, 30), (2, 20), (2, 21), (None, 0)], "k int, v int")
+    params, words = bloom.build_bloom(small, "k")
+    joined = bloom.bloom_join(large, small, "k", params, words, how="inner", max_words=max_words)
+    assert spark_rows(joined) == [(1, 10, "a"), (1, 10, "b"), (2, 20, "c"), (2, 21, "c")]
 
 
 def test_stored_filter_round_trip(spark, scratch):
@@ -130,3 +141,16 @@ def test_probe_tiers_agree(spark, root, literal_words):
     got = {r[0] for r in tiered.collect()}
     assert {r[0] for r in exact.collect()} <= got
     assert spark_rows(tiered) == spark_rows(bloom.bloom_filter_rows(tokens, "token", params, words))
+
+
+def test_large_groups_keep_values_and_spread_equal_rows(spark):
+    from tessera.operators.ordering import ranged_positions
+
+    big = 9007199254740993  # not a double
+    rows = spark.createDataFrame([("k", 1, big), ("k", 1, None)] + [("k", 1, big + 2)] * 400, "key string, value int, id bigint")
+    placed = ranged_positions(rows, "key", ["value"], num_partitions=4)
+    parts = placed.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    got = placed.collect()
+    assert sorted(r["pos"] for r in got) == list(range(1, 403))
+    assert {r["id"] for r in got} == {big, None, big + 2}
+    assert len([r for r in parts if r["count"]]) > 1
