@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and show or store its result.
 
     python -m tessera list
+    python -m tessera export /data/tables house_cells "price%rooms" "|" houses [--out DIR]
     python -m tessera run merge_listing_profiles /data/tables [--out DIR] [--show 20] [--master local[8]]
 
 ``--out`` is passed to jobs that write outputs; without it they write into a new run folder
@@ -13,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tessera.plans import corpus, dumps, friends, houses, keyvalues, links, membership, schools, sites
+from tessera.plans import corpus, dumps, friends, houses, keyvalues, links, membership, points, schools, sites
 from tessera.streaming import jobs as streaming
 
-MODULES = (sites, schools, houses, dumps, friends, links, keyvalues, corpus, membership, streaming)
+MODULES = (sites, schools, houses, dumps, friends, links, keyvalues, corpus, membership, points, streaming)
 
 
 def _jobs() -> dict[str, object]:
@@ -37,6 +38,11 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tessera")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
+    export = sub.add_parser("export", help="export a cell table as delimited lines into a dated folder")
+    export.add_argument("base", help="folder holding <table>.parquet inputs")
+    export.add_argument("arguments", nargs=4, metavar=("TABLE", "COLUMNS", "SEPARATOR", "NAME"), help="columns are separated by %%")
+    export.add_argument("--out", help="folder for the dated export")
+    export.add_argument("--master", default=None, help="Spark master when no session is configured")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("base", help="folder holding <table>.parquet inputs")
@@ -51,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(jobs[name]) or "").splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    if args.command == "export":
+        from tessera.session import build_session
+
+        sites.export_table_by_arguments(build_session(args.master), args.base, args.out, tuple(args.arguments))
+        return 0
     if args.job not in jobs:
         print(f"unknown job {args.job!r}; try 'list'", file=sys.stderr)
         return 2

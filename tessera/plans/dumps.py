@@ -1,4 +1,4 @@
-"""Profiling jobs over all four cell dumps: versioning, exact repeats and malformed row keys."""
+"""Jobs over all four cell dumps: versioning, exact repeats, malformed row keys, and a compacted snapshot."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import cell_version_stats, malformed_keys, repeated_rows
-from tessera.plans.common import CELL_DUMPS
-from tessera.sources.tables import read_cells
+from tessera.operators.cells import cell_version_stats, malformed_keys, newest_cells, repeated_rows
+from tessera.plans.common import CELL_DUMPS, current_cells_sql
+from tessera.session import state_folder
+from tessera.sources import fs
+from tessera.sources.sinks import snapshot_path
+from tessera.sources.tables import CELL_COLUMNS, read_cells, table_path
 
 
 def _per_dump(spark: SparkSession, base: str, op) -> DataFrame:
@@ -60,3 +63,23 @@ ROW_KEYS_WITHOUT_ENTITY_SQL = " UNION ALL ".join(
 FROM {t} GROUP BY row_key) WHERE kind IS NOT NULL"""
     for t in CELL_DUMPS
 )
+
+
+def compact_cell_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The current version of every cell of all four dumps, stored once by family for later jobs.
+
+    The snapshot belongs to the dumps as they are now: changed dumps get another one. Its folders are
+    named after the families, in letters that any storage takes, and the family itself is a column.
+    """
+    folder = out.rstrip("/") if out else state_folder(spark, "compact_cells", fs.qualified(spark, base))
+    inputs = [table_path(base, table) for table in CELL_DUMPS]
+    path = snapshot_path(spark, folder, "cells", inputs)
+    if not fs.is_complete(spark, path):
+        cells = [newest_cells(read_cells(spark, base, table)).select(F.lit(table).alias("source"), *CELL_COLUMNS) for table in CELL_DUMPS]
+        named = F.concat(F.substring(F.regexp_replace("family", "[^A-Za-z0-9]", "_"), 1, 40), F.lit("-"), F.crc32(F.encode("family", "UTF-8")))
+        every = reduce(DataFrame.unionByName, cells).withColumn("family_folder", named)
+        fs.publish(spark, lambda tmp: every.write.partitionBy("family_folder").parquet(tmp), path)
+    return spark.read.parquet(path).select("source", *CELL_COLUMNS)
+
+
+COMPACT_CELL_SNAPSHOT_SQL = " UNION ALL ".join(f"SELECT '{t}' AS source, * FROM {current_cells_sql(t)}" for t in CELL_DUMPS)

@@ -17,11 +17,13 @@ from tessera.operators import profiles
 from tessera.operators.cells import delimited_records, newest_cells, pivot_newest, union_cells
 from tessera.operators.ordering import positions_within_groups
 from tessera.plans.common import (
+    CELL_DUMPS,
     BUCKET_SQL,
     ENTITY_SQL,
     SITE_TABLES,
     current_cells_sql,
     materialize,
+    new_output,
     output_folder,
     site_cells_sql,
 )
@@ -183,6 +185,23 @@ p AS (SELECT e.entity_id, replace(replace(coalesce(commentnum, 'none'), '(', '')
 MERGE_LISTING_PROFILES_SQL = _PROFILE_SQL + "SELECT * FROM p"
 
 
+def export_profiles_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The merged profiles as quoted CSV with a header, each comment list as a JSON array.
+
+    Nothing is lost: the table returned is read back from the CSV in ``csv``, in a new run folder below
+    ``out``.
+    """
+    folder = new_output(spark, "export_profiles_csv", out)
+    merged = profiles.merge_profiles(_site_cells(spark, base))
+    lists = [f.name for f in merged.schema.fields if f.dataType.typeName() == "array"]
+    # profiles hold no nulls; a null marker that no text contains keeps empty values from being read as null
+    layout = {"nullValue": "\x01null\x01", "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    flat = merged.withColumns({c: F.to_json(c) for c in lists})
+    flat.write.options(**layout, quoteAll=True).csv(f"{folder}/csv")
+    back = spark.read.schema(flat.schema).options(**layout, multiLine=True).csv(f"{folder}/csv")
+    return back.withColumns({c: F.from_json(c, "array<string>") for c in lists})
+
+
 def profile_record_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merged profiles rendered as ``id"<TAB>field"field...`` lines, written as plain text."""
     folder = output_folder(spark, "profile_record_lines", out)
@@ -234,6 +253,20 @@ def export_cell_table(
     return result
 
 
+def export_table_by_arguments(
+    spark: SparkSession,
+    base: str,
+    out: str | None = None,
+    arguments: tuple[str, str, str, str] = ("house_cells", "house_address0%house_address1%price%rooms", "|", "houses"),
+    run_date: date | None = None,
+) -> DataFrame:
+    """A dated export of any cell table, chosen by four texts: table, ``%``-separated columns, separator, name."""
+    table, columns, sep, name = arguments
+    if table not in CELL_DUMPS:
+        raise ValueError(f"unknown cell table {table!r}; there are {', '.join(CELL_DUMPS)}")
+    return export_cell_table(spark, base, table, tuple(columns.split("%")), sep, name, out, run_date)
+
+
 def export_lines_sql(table: str, columns: tuple[str, ...], sep: str) -> str:
     """Cross-check statement for :func:`export_cell_table`."""
     picks = ", ".join(
@@ -249,3 +282,4 @@ FROM (SELECT row_key, [{picks}] AS f FROM {table} GROUP BY row_key)
 
 
 EXPORT_LISTING_TABLE_SQL = export_lines_sql("listing_cells", LISTING_EXPORT_COLUMNS, ",")
+EXPORT_TABLE_BY_ARGUMENTS_SQL = export_lines_sql("house_cells", ("house_address0", "house_address1", "price", "rooms"), "|")
