@@ -12,8 +12,7 @@ Probing ships the filter to the tasks in the plan, as Spark's own runtime filter
 is known from ``m`` before it is built, which decides how: up to ``max_literal_words`` 64-bit
 words the dense array is folded into the filter expression as one constant (no extra jobs);
 up to ``max_words`` it is a single scalar subquery bound as a column and tested with ``forall``;
-beyond that the probe becomes an exact semi join, which keeps every member and drops every
-non-member.
+beyond that the bits are looked up by a join with the stored words. The rows kept are the same.
 """
 
 from __future__ import annotations
