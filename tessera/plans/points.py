@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -38,8 +38,8 @@ def svm_train(spark: SparkSession, base: str, out: str | None = None) -> DataFra
     training = points.where(~F.col("held_out") & F.col("label").isNotNull()).withColumn("target", (F.col("label") > 0).cast("double"))
     scale = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     machine = LinearSVC(featuresCol="scaled", labelCol="target", rawPredictionCol="raw", predictionCol="class", regParam=1e-3, maxIter=100)
-    model = Pipeline(stages=[scale, machine]).fit(training)
-    model.save(f"{folder}/model")
+    Pipeline(stages=[scale, machine]).fit(training).save(f"{folder}/model")
+    model = PipelineModel.load(f"{folder}/model")  # unlike the fitted one, free of a summary that holds the session
     margin = F.get(vector_to_array("raw"), F.lit(1))
     result = model.transform(points).select("point_id", "held_out", "label", margin.alias("margin"), F.when(margin > 0, 1).otherwise(-1).alias("prediction"))
     right = F.avg((F.col("prediction") == F.col("label")).cast("double"))

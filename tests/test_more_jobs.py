@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tessera.__main__ import main
 from tessera.plans import dumps, points, sites
@@ -40,6 +42,8 @@ def test_export_from_the_command_line(spark, root, scratch):
 
 
 def test_support_vector_machine(spark, root):
+    watched = Observation()  # a session that has observed metrics can't be sent to tasks
+    spark.range(1).observe(watched, F.count("*")).collect()
     result = points.svm_train(spark, os.path.join(root, "sf0.01")).toPandas()
     held = result[result.held_out & result.label.notna()]
     assert (held.prediction == held.label).mean() > 0.85
