@@ -9,7 +9,6 @@ found or ruled out as evidence. The potentials are estimated from the patterns'
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.store import in_sample
 from tessera.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -192,9 +192,7 @@ def train_model(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
         rows = [(*key, n) for key, n in seen.items()]
         yield pa.RecordBatch.from_pylist([dict(zip(("name", "a", "b", "n"), row)) for row in rows], pa.schema([("name", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
 
-    part = min(1.0, sample / max(1, docs.count()))
-    text = F.col("text").cast("string")
-    chosen = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(part * 1_000_000))
+    chosen = docs.select(F.col("text").cast("string")).where(in_sample("text", sample / max(1, docs.count())))
     counted = chosen.mapInArrow(count, "name string, a int, b int, n long").groupBy("name", "a", "b").agg(F.sum("n").alias("n"))
     rows = counted.orderBy(F.desc("n"), "name", "a", "b").limit(MOST_SHAPES).collect()
     return Model({(r.name, r.a, r.b): r.n for r in rows})

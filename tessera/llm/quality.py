@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.store import unused_name
+from tessera.llm.store import in_sample, unused_name
 from tessera.llm.words import Words, mix, text_slices
 
 FEATURES = 1024
@@ -136,8 +136,7 @@ def train_scorer(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> np.ndarray:
                 labels = [posterior[tuple(v)] for v in known.votes().tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array([x[k].tolist() for x in lists]) if k < 2 else pa.array(labels) for k in range(3)], names=["at", "share", "label"])
 
-    part = min(1.0, sample / texts.sum())
-    chosen = docs.select(F.col("text").cast("string")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = docs.select(F.col("text").cast("string")).where(in_sample("text", sample / texts.sum()))
     rows = chosen.mapInArrow(describe, "at array<long>, share array<double>, label double").orderBy(F.hash("at", "share")).limit(2 * sample).collect()
     table = np.zeros((len(rows), FEATURES + 1))
     table[:, -1] = 1

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import run_folder
 
@@ -18,6 +21,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def in_sample(key: str, share: float) -> Column:
+    """Whether a row belongs to a sample of about this share of the values of ``key``, however small."""
+    return F.pmod(F.xxhash64(key), F.lit(2**53)) < math.ceil(min(1.0, share) * 2**53)
+
+
 def unused_name(df: DataFrame, wish: str) -> str:
     """``wish``, lengthened until no column of ``df`` has that name in any case."""
     taken = {name.lower() for name in df.columns}

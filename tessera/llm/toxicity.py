@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.quality import fit_logistic
-from tessera.llm.store import stored
+from tessera.llm.store import in_sample, stored
 from tessera.llm.words import SIGNS, Words, text_slices
 
 #: At most about this many labelled texts are learned from.
@@ -124,8 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> tup
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows don't count, and of several rows for a
     document the larger counts). About ``sample`` of its rows are used, chosen by a hash of ``doc_id``.
     """
-    part = min(1.0, sample / max(1, labels.count()))
-    some = labels.where(F.col("toxic").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(part * 1_000_000)))
+    some = labels.where(F.col("toxic").isNotNull() & in_sample("doc_id", sample / max(1, labels.count())))
     some = stored(some.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic")), "sampled-labels")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = stored(docs.select("doc_id", text.alias("text")).join(some, "doc_id").select("text", "toxic").dropDuplicates(["text"]), "labelled-texts")
