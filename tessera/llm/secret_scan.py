@@ -11,6 +11,7 @@ Everything runs as DataFrame expressions. Texts are indexed by content, so copie
 from __future__ import annotations
 
 import re._parser as regex_parser
+from collections.abc import Callable
 from itertools import product
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ BASE_RULES = (
 )
 #: Further well-known formats.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=:,\s\\-]*?-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("hosting_token", r"gh[opsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -125,6 +126,25 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return searched.select(*(f"`{c}`" for c in docs.columns), every.alias(secrets))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_runs(items: Column) -> Column:
+    """Items of a non-empty array in runs as long as there are runs.
+
+    Each step of an aggregate copies what it has built so far. Building runs first keeps that cheap in
+    texts with very many matches.
+    """
+
+    def cut(all_items: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(all_items))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(all_items) - 1, length), lambda at: F.slice(all_items, at + 1, length))
+
+    return _once(items, cut)
+
+
 def _spans(text: Column, matches: Column, rule: Rule, place: int) -> Column:
     """Spans of ``matches``: what lies between them gives their positions."""
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
@@ -137,8 +157,13 @@ def _spans(text: Column, matches: Column, rule: Rule, place: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(s["whole"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
+    def run(state: Column, some: Column) -> Column:
+        own = F.aggregate(some, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return _once(own, lambda own: F.struct(own["at"].alias("at"), F.array_append(state["spans"], own["spans"]).alias("spans")))
+
     none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,place:int,end:int,kind:string>>>").alias("spans"))
+    return F.aggregate(_in_runs(steps), begin, run, lambda state: F.flatten(state["spans"]))
 
 
 def _listed(spans: Column) -> Column:
@@ -163,11 +188,21 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     spans = F.col(f"`{found.columns[-1]}`")
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
-    def step(state: Column, s: Column) -> Column:
-        kept = F.when(s["start"] >= state["at"], F.concat(F.substring("text", state["at"] + 1, s["start"] - state["at"]), F.lit(mask))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["done"], kept).alias("done"))
+    def masked_part(part: Column, offset: Column, some: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            start, end = s["start"] - offset, s["end"] - offset
+            kept = F.when(start >= state["at"], F.concat(F.substring(part, state["at"] + 1, start - state["at"]), F.lit(mask))).otherwise("")
+            return F.struct(F.greatest(state["at"], end).alias("at"), F.concat(state["done"], kept).alias("done"))
+
+        return F.aggregate(some, begin, step, lambda state: state["done"])
+
+    def run(state: Column, some: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(some, lambda s: s["end"])))
+        part = F.substring("text", state["at"] + 1, end - state["at"])
+        done = _once(part, lambda part: masked_part(part, state["at"], some))
+        return F.struct(end.alias("at"), F.concat(state["done"], done).alias("done"))
 
-    masked = F.aggregate(spans, begin, step, lambda state: F.concat(state["done"], F.substring("text", state["at"] + 1, F.length("text"))))
+    masked = F.aggregate(_in_runs(spans), begin, run, lambda state: F.concat(state["done"], F.substring("text", state["at"] + 1, F.length("text"))))
     return found.withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))).select(*(f"`{c}`" for c in docs.columns))
 
 
