@@ -44,7 +44,7 @@ def jaccard_links(docs: DataFrame, words: int = 5, threshold: float = 0.8, recal
     - ``class_id``: the smallest ``doc_id`` reachable over links,
     - ``n_links``: the number of other rows whose n-gram sets have a similarity of at least
       ``threshold``; repeated rows and equal texts are links too,
-    - ``first``: whether its set has the smallest ``doc_id`` of the class, and it is that row.
+    - ``first``: whether it is the text with the smallest ``doc_id`` of the class, or a repeat of that row.
 
     A text of one to four words has one n-gram of all its words. Null texts and texts without words
     link with nothing. ``recall`` is the chance to find a pair right at the threshold; more similar
@@ -54,7 +54,8 @@ def jaccard_links(docs: DataFrame, words: int = 5, threshold: float = 0.8, recal
     nodes = stored(
         sets.where("shingles > 0")
         .groupBy("node", "shingles", "sketch")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("words").alias("words")),
+        .agg(F.min(_order()).alias("own"), F.count("*").alias("copies"), F.max("words").alias("words"))
+        .select("node", "shingles", "sketch", "own.doc_id", "own.content", "copies", "words"),
         "distinct-sets",
     )
     groups = components(_proposed(nodes, threshold, recall))
@@ -62,8 +63,8 @@ def jaccard_links(docs: DataFrame, words: int = 5, threshold: float = 0.8, recal
     found = components(links.select("node", "root"))
     degree = links.groupBy("node").agg(F.sum("links").alias("links"))
     by_node = nodes.join(found, "node", "left").join(degree, "node", "left")
-    by_node = by_node.select("node", "doc_id", F.coalesce("component", "node").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    chosen = by_node.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("chosen"))
+    by_node = by_node.select("node", "doc_id", "content", F.coalesce("component", "node").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    chosen = by_node.groupBy("component").agg(F.min(_order()).alias("chosen"))
     by_node = by_node.join(chosen, "component").select("node", "chosen", "n_links")
     blank, chosen = F.col("chosen").isNull(), F.col("chosen")
     return (
@@ -74,7 +75,7 @@ def jaccard_links(docs: DataFrame, words: int = 5, threshold: float = 0.8, recal
             F.when(blank, F.col("doc_id")).otherwise(chosen["doc_id"]).alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             "content",
-            (blank | ((chosen["node"] == F.col("node")) & chosen["doc_id"].eqNullSafe(F.col("doc_id")))).alias("first"),
+            (blank | ((chosen["content"] == F.col("content")) & chosen["doc_id"].eqNullSafe(F.col("doc_id")))).alias("first"),
         )
     )
 
@@ -90,6 +91,11 @@ def one_of_each(docs: DataFrame, **settings) -> DataFrame:
     return rows.dropDuplicates([content, first]).select(*(f"`{c}`" for c in docs.columns))
 
 
+def _order() -> Column:
+    """What the first text of several is chosen by: the smallest ``doc_id``, texts without one last."""
+    return F.struct(F.col("doc_id").isNull(), "doc_id", "content")
+
+
 def _content() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
@@ -225,9 +231,12 @@ def _similar(blocks: DataFrame, threshold: float) -> DataFrame:
 def _exact(docs: DataFrame, nodes: DataFrame, groups: DataFrame, words: int, threshold: float) -> DataFrame:
     """Per set and block: how many rows it links with there (``links``) and its root among them."""
     grouped = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    members = stored(nodes.join(grouped, "node").select("component", "node", "doc_id", "copies", "words"), "proposed-groups")
+    members = stored(nodes.join(grouped, "node").select("component", "node", "doc_id", "content", "copies", "words"), "proposed-groups")
     wanted = stored(members.select("doc_id").distinct(), "proposed-documents")  # small enough to broadcast unless most texts have copies
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi").join(members, "doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = rows.join(wanted, "doc_id", "left_semi").join(members.drop("content"), "doc_id").select("node", "copies", "text")
+    nameless = rows.where("doc_id is null").withColumn("content", _content()).join(members.where("doc_id is null").drop("doc_id"), "content")
+    texts = texts.unionByName(nameless.select("node", "copies", "text").dropDuplicates(["node"]))
     blocks = in_blocks(members, "component", "node", "words", BLOCK_WORDS).select("node", "block", "part", "alone")
     dealt = texts.select("node", "copies", "text").join(blocks, "node").repartition("block").sortWithinPartitions("block")
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, jaccard, mixing, near_vectors, nearest, page_text, personal_data, quality, secret_scan, toxicity
+from tessera.llm.store import in_sample
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 LONG = "one two three four five six seven eight " * 6000
@@ -74,3 +75,36 @@ def test_pages_without_text(spark):
     rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "<nav>a</nav>", 0), (3, "u", "<nav>a</nav>", 0), (None, "u", "<article><p>Text</article", 0)]
     result = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
     assert sorted(row.text for row in result) == ["", "", "", "", "Text"]
+
+
+@pytest.mark.parametrize("named", [0, 1])
+def test_near_duplicates_without_an_id(spark, named):
+    common = " ".join(f"w{i}" for i in range(100))
+    texts = [common, f"{common} end", f"{common}  end", f"{common} end", "quite another text of some words"]
+    rows = [(7 if i < named else None, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(row.n_links for row in jaccard.jaccard_links(docs).collect()) == [0, 3, 3, 3, 3]
+    kept = jaccard.one_of_each(docs).collect()
+    assert len(kept) == 2 and texts[-1] in {row.text for row in kept}
+    assert not named or (7, common) in kept
+
+
+def test_a_text_with_very_many_secrets(spark):
+    # made-up checksums and keys
+    parts = [f"{i:032x} file{i}" if i % 3 else f"é token={i:032x}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, "\n".join(parts)), (2, "a" * 30), (3, "token=" + "b" * 30 + "!")], "doc_id long, text string")
+    masked = {row.doc_id: row.text for row in secret_scan.mask_secrets(docs).collect()}
+    assert masked[1].split("\n") == [f"[secret] file{i}" if i % 3 else "é [secret]" for i in range(60_000)]
+    assert masked[2] == "[secret]" and masked[3] == "[secret]!"
+
+
+def test_a_private_key_is_masked_whole(spark):
+    # not a real key
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\nMIIabc+/=\nxyz=\n-----END RSA PRIVATE KEY-----"
+    docs = spark.createDataFrame([(1, f"a {key} b"), (2, f"{key[:40]}. No end")], "doc_id long, text string")
+    assert [row.text[:12] for row in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == ["a [secret] b", "[secret]\nPro"]
+
+
+def test_a_small_share_of_a_huge_table_is_not_empty(spark):
+    assert spark.range(1000).where(in_sample("id", 1.0)).count() == 1000
+    assert 0 < spark.range(20_000_000).where(in_sample("id", 5e-7)).count() < 30
