@@ -136,15 +136,23 @@ def _sketch(hashes: np.ndarray) -> bytes:
 
 
 def runs_for(recall: float, threshold: float) -> int:
-    """How many runs find a pair at the threshold with the given chance.
+    """How many runs find a pair at the threshold with the given chance, even in the largest buckets.
 
-    A pair survives a level if some shared coordinate is picked; with one expected, the chance of
-    surviving to a depth follows q -> 1 - exp(-q).
+    Those are compared LAST_DEPTH levels down. A pair survives a level if some coordinate that its
+    sketches share is picked and the pair survives below it. All runs use the same sketches, so the
+    chance is taken for each number of shared coordinates.
     """
-    alive = 1.0
-    for _ in range(FIRST_DEPTH + 1):
-        alive = 1 - math.exp(-alive)
-    return math.ceil(math.log(1 - recall) / math.log(1 - alive))
+    agree = threshold + (1 - threshold) / 256
+    shared = np.arange(1, COORDINATES + 1)
+    share = np.array([math.comb(COORDINATES, s) * agree**s * (1 - agree) ** (COORDINATES - s) for s in shared.tolist()])
+    share /= share.sum()
+    alive = np.ones(COORDINATES)
+    for _ in range(LAST_DEPTH):
+        alive = 1 - (1 - alive / (threshold * COORDINATES)) ** shared
+    runs = 1
+    while share @ (1 - alive) ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def _follow(sketches: np.ndarray, rows: np.ndarray, keys: np.ndarray, levels: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
