@@ -5,6 +5,9 @@ greatest spread, which gives lists of equal size, each with a centroid. Every ve
 nearest centroid, and near a boundary also under others that are almost as near. The centroids form a
 small graph in memory, which is searched greedily. A query looks into the lists whose centroids are not
 much further away than the nearest one, and compares itself with all their vectors exactly.
+
+Equal vectors are filed and looked up once, with the smallest of their ids. Long lists are compared in
+blocks of bounded size, of both their vectors and their queries.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ SAMPLE_VECTORS = 20_000
 LIST_ROWS = 400
 MOST_LISTS = 1024
 LIST_BLOCK = 4000
+SLICE_PAIRS, SLICE_NUMBERS = 1 << 20, 1 << 22
 GRAPH_DEGREE = 12
 FILED_UNDER, FILED_RATIO = 4, 1.08
 SEARCH_RATIO = 1.22
@@ -85,9 +90,15 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame
 
     At most SAMPLE_VECTORS vectors fit the index; all are filed in it.
     """
-    rows = stored(usable_vectors(table).where("vector is not null").withColumn("asks", F.coalesce(is_query, F.lit(False))), "indexed-vectors")
-    total = rows.count()
-    chosen = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS) if total > SAMPLE_VECTORS else rows
+    rows = usable_vectors(table).where("vector is not null").withColumns({"asks": F.coalesce(is_query, F.lit(False)), "node": F.xxhash64("vector")})
+    rows = stored(rows, "indexed-vectors")
+    # of equal vectors only the first k can be neighbours, and one more, as a query leaves itself out
+    first = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+    ids = rows.select("node", "vec_id").distinct().withColumn("first", first).where(F.col("first") <= k + 1)
+    ids = ids.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("vec_id")))["vec_id"].alias("ids"))
+    nodes = stored(rows.groupBy("node").agg(F.any_value("vector").alias("vector"), F.max("asks").alias("asks")).join(ids, "node"), "distinct-vectors")
+    total = nodes.count()
+    chosen = nodes.orderBy("node").limit(SAMPLE_VECTORS) if total > SAMPLE_VECTORS else nodes
     sample = chosen.select("vector").toArrow()
     if not total:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
@@ -100,51 +111,64 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame
                     part = batch.slice(start, 1000)
                     vector, at = graph.within(directions(part.column("vector")), ratio, most)
                     taken = part.take(pa.array(vector))
-                    yield pa.RecordBatch.from_arrays([pa.array(at), taken.column("vec_id"), taken.column("vector")], names=["list", "vec_id", "vector"])
+                    yield pa.RecordBatch.from_arrays([pa.array(at), *(taken.column(c) for c in ("node", "ids", "vector"))], names=["list", "node", "ids", "vector"])
 
         return file
 
-    kind = "list long, vec_id long, vector array<double>"
-    postings = stored(rows.select("vec_id", "vector").mapInArrow(filed(FILED_RATIO, FILED_UNDER), kind), "postings")
-    queries = rows.where("asks").select("vec_id", "vector").mapInArrow(filed(SEARCH_RATIO, None), kind)
-    # long lists are read in parts, and a query visits each part
-    parts = F.ceil(F.count("*") / F.lit(LIST_BLOCK)).cast("int").alias("parts")
-    sizes = stored(postings.groupBy("list").agg(parts), "list-sizes")
-    part = F.pmod(F.xxhash64("vec_id", F.lit(11)), F.col("parts"))
-    both = postings.join(sizes, "list").select(F.xxhash64("list", part).alias("block"), F.lit(False).alias("asks"), "vec_id", "vector").unionByName(
-        queries.join(sizes, "list").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).select(F.xxhash64("list", "part").alias("block"), F.lit(True).alias("asks"), "vec_id", "vector")
-    )
+    kind = "list long, node long, ids array<long>, vector array<double>"
+    postings = stored(nodes.select("node", "ids", "vector").mapInArrow(filed(FILED_RATIO, FILED_UNDER), kind), "postings")
+    queries = stored(nodes.where("asks").select("node", "ids", "vector").mapInArrow(filed(SEARCH_RATIO, None), kind), "list-queries")
+    # long lists are dealt into parts, and so are their queries; each part of one meets each part of the other
+    both = postings.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
+    parts = [F.greatest(F.lit(1), F.ceil(F.count_if(kind) / F.lit(LIST_BLOCK))).cast("int").alias(name) for name, kind in (("parts", ~F.col("asks")), ("query_parts", F.col("asks")))]
+    sizes = stored(both.groupBy("list").agg(*parts), "list-sizes")
+    own, other = F.when(F.col("asks"), F.col("query_parts")).otherwise(F.col("parts")), F.when(F.col("asks"), F.col("parts")).otherwise(F.col("query_parts"))
+    both = both.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("node", F.lit(11)), own).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
+    block = F.when(F.col("asks"), F.xxhash64("list", "other", "part")).otherwise(F.xxhash64("list", "part", "other"))
+    both = both.select(block.alias("block"), "asks", "node", "ids", "vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in whole_groups(batches, "block"):
-            keys, asks, ids = (whole.column(c).to_numpy() for c in ("block", "asks", "vec_id"))
-            vectors = matrix(whole.column("vector"))
+            keys, asks, nodes = (whole.column(c).to_numpy() for c in ("block", "asks", "node"))
+            vectors, ids = matrix(whole.column("vector")), whole.column("ids").combine_chunks()
+            first = pc.fill_null(pc.list_element(ids, 0), np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
             bounds = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
             for a, b in zip(bounds, bounds[1:]):
                 split = a + int((~asks[a:b]).sum())
-                if a < split < b:
-                    yield _best(ids[a:split], vectors[a:split], ids[split:b], vectors[split:b], k)
-
-    found = both.repartition("block").sortWithinPartitions("block", "asks").mapInArrow(compare, "query_id long, vec_id long, score double")
+                some = max(1, SLICE_PAIRS // max(1, split - a))
+                for start in range(split, b if a < split else split, some):
+                    end = min(b, start + some)
+                    at, candidate, score = _best(first[a:split], vectors[a:split], vectors[start:end], k + 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes[start:end][at]), ids.take(pa.array(candidate + a)), pa.array(score)], names=["asked", "ids", "score"])
+
+    found = both.repartition("block").sortWithinPartitions("block", "asks").mapInArrow(compare, "asked long, ids array<long>, score double")
+    found = found.select("asked", F.explode("ids").alias("vec_id"), "score").groupBy("asked", "vec_id").agg(F.max("score").alias("score"))
+    ranked = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
+    found = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k + 1)
+    found = stored(found.groupBy("asked").agg(F.collect_list(F.struct("vec_id", "score")).alias("near")), "nearest-of-distinct")
+
+    asking = rows.where("asks").select(F.col("vec_id").alias("query_id"), F.col("node").alias("asked")).distinct()
+    best = asking.join(found, "asked").select("query_id", F.inline("near")).where(~F.col("vec_id").eqNullSafe(F.col("query_id")))
+    best = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(ranked))
-    return best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` best of some vectors for each query, with exact scores."""
+def _best(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of some vectors for each query: positions of both, with exact scores."""
     lengths, own = (np.sqrt((x * x).sum(axis=1)) for x in (vectors, queries))
     rough = (queries @ vectors.T) / np.outer(own, lengths)
-    rough[query_ids[:, None] == ids] = -np.inf
     least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -2.0)
     at, candidate = np.nonzero(rough >= least[:, None] - 1e-9)  # ties, and whatever rounding may have moved
-    at, candidate = at[keep := rough[at, candidate] > -np.inf], candidate[keep]
-    score = (queries[at] * vectors[candidate]).sum(axis=1) / (own[at] * lengths[candidate])
+    score = np.empty(len(at))
+    some = max(1, SLICE_NUMBERS // vectors.shape[1])
+    for start in range(0, len(at), some):
+        i, j = at[start : start + some], candidate[start : start + some]
+        score[start : start + some] = (queries[i] * vectors[j]).sum(axis=1) / (own[i] * lengths[j])
     order = np.lexsort((ids[candidate], -score, at))
     at, candidate, score = at[order], candidate[order], score[order]
-    first = np.searchsorted(at, at)
-    top = np.arange(len(at)) - first < k
-    return pa.RecordBatch.from_arrays([pa.array(query_ids[at[top]]), pa.array(ids[candidate[top]]), pa.array(score[top])], names=["query_id", "vec_id", "score"])
+    top = np.arange(len(at)) - np.searchsorted(at, at) < k
+    return at[top], candidate[top], score[top]
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
