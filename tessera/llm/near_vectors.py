@@ -2,15 +2,19 @@
 
 Each pass orders the vectors lexicographically by many concatenated random hashes, the signs of random
 projections, so that similar vectors tend to stand close together. Every vector is compared with its
-neighbours in a bounded window, and the verified pairs of all passes are united to groups. Within a
-group all vectors are then compared in blocks, which gives each one its full number of links however
-large the group is.
+neighbours in a bounded window. Where many vectors point roughly the same way, it takes more hashes to
+get a partner into the window. So each pass also tells which vectors would have met an imagined partner
+right at the threshold, and regions of a density at which too few have met theirs go through more passes.
+Once comparing the remaining vectors with each other costs less than the passes they still need, that is
+done instead. The verified pairs are united to groups. Within a group all vectors are then compared in
+blocks, which gives each one its full number of links however large the group is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +28,16 @@ from tessera.llm.vectors import directions, usable_vectors
 WINDOW = 128
 BLOCK_ROWS = 1500
 HASHES = 64
+LANDMARKS, DENSITIES = 256, 10
+PASS_ROWS = 512  # a pass costs a vector about as much as a comparison with so many others
 
 
 def passes_for(rows: int, threshold: float, recall: float) -> int:
     """How many passes bring a pair right at the threshold into one window with the given chance.
 
     Two vectors at an angle agree in a hash with chance 1 - angle / pi, and they come close once they
-    agree in as many leading hashes as it takes to thin the table out to a window.
+    agree in as many leading hashes as it takes to thin the table out to a window. This holds for
+    vectors that point evenly in all directions; others may need more.
     """
     leading = max(1.0, math.log2(max(2, rows / WINDOW)) + 1)
     together = (1 - math.acos(threshold) / math.pi) ** leading
@@ -46,7 +53,7 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, recall: float = 0.
     """
     rows = stored(usable_vectors(table).withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))), "vectors")
     nodes = stored(rows.where("node is not null").groupBy("node").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")), "distinct-vectors")
-    groups = components(_neighbours(nodes, passes_for(nodes.count(), threshold, recall), threshold, seed))
+    groups = components(_neighbours(nodes, threshold, recall, seed))
     grouped = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     links = stored(_exact(nodes.join(grouped, "node"), threshold), "vector-links")
 
@@ -63,22 +70,73 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, recall: float = 0.
     )
 
 
-def _neighbours(nodes: DataFrame, passes: int, threshold: float, seed: int) -> DataFrame:
-    """Links (``node``, ``root``) between vectors that were near each other in some pass and are similar."""
+def _neighbours(nodes: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    """Links (``node``, ``root``) that join every two similar vectors, each pair with the chance ``recall``."""
+    rows, done = nodes.count(), 0
+    passes = passes_for(rows, threshold, recall)
+    waiting, links = nodes.select("node", "vector"), []
+    if rows > PASS_ROWS * passes:
+        landmarks = directions(nodes.orderBy("node").limit(LANDMARKS).select("vector").toArrow().column(0))
+        waiting = _placed(waiting, landmarks).withColumn("met", F.lit(False))
+    while rows > PASS_ROWS * passes:
+        seen = stored(_passes(waiting, range(done, done + passes), landmarks, threshold, seed).distinct(), "window-links")
+        links.append(seen.where("node <> root"))
+        now = seen.where("node = root").select("node", F.lit(True).alias("now"))
+        waiting = waiting.join(now, "node", "left").withColumn("met", F.col("met") | F.col("now").isNotNull()).drop("now")
+        regions = waiting.groupBy("density").agg(F.count("*").alias("rows"), F.count_if("met").alias("met")).collect()
+        sparse = [region for region in regions if region.met < recall * region.rows]
+        rows, met = sum(region.rows for region in sparse), sum(region.met for region in sparse)
+        if not rows:
+            return reduce(DataFrame.unionByName, links)
+        waiting = stored(waiting.where(F.col("density").isin([region.density for region in sparse])), "waiting-vectors")
+        done += passes
+        needed = done * math.log(1 - recall) / min(math.log(1 - met / rows), -1e-9)
+        passes = max(4, done // 8, math.ceil(needed - done))
+    every = waiting.select("node", "vector", F.lit(1).cast("long").alias("copies"), F.lit(0).cast("long").alias("component"))
+    return reduce(DataFrame.unionByName, [*links, _exact(every, threshold).select("node", "root")])
+
+
+def _placed(nodes: DataFrame, landmarks: np.ndarray) -> DataFrame:
+    """Adds the nearest other landmark (``toward``) and how near it is, in steps (``density``)."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                cosine = directions(batch.column("vector")) @ landmarks.T
+                cosine[cosine > 1 - 1e-12] = -1
+                density = np.floor(cosine.max(axis=1) * DENSITIES).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cosine.argmax(axis=1)), pa.array(density)], names=["node", "vector", "toward", "density"])
+
+    return nodes.mapInArrow(place, "node long, vector array<double>, toward long, density long")
+
+
+def _passes(nodes: DataFrame, passes: range, landmarks: np.ndarray, threshold: float, seed: int) -> DataFrame:
+    """Links (``node``, ``root``) between similar vectors that were near each other in some pass.
+
+    A vector is linked with itself if it would have met its imagined partner, which lies right at the
+    threshold in the direction of the landmark ``toward``, and so within the same dense region.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             unit = directions(batch.column("vector"))
-            for k in range(passes):
+            aside = landmarks[batch.column("toward").to_numpy()]
+            aside = aside - (aside * unit).sum(axis=1, keepdims=True) * unit
+            aside /= np.maximum(np.sqrt((aside * aside).sum(axis=1, keepdims=True)), 1e-300)
+            partner = threshold * unit + math.sqrt(1 - threshold**2) * aside
+            for k in passes:
                 planes = np.random.default_rng((seed, k)).standard_normal((unit.shape[1], HASHES))
-                signs = np.packbits(unit @ planes > 0, axis=1)
+                above = unit @ planes > 0
+                apart = above != (partner @ planes > 0)
+                agree = np.where(apart.any(axis=1), apart.argmax(axis=1), HASHES)
+                signs = np.packbits(above, axis=1)
                 order = pa.array([row.tobytes() for row in signs], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), k)), order, batch.column("node"), batch.column("vector")], names=["pass", "order", "node", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), k)), order, pa.array(agree), batch.column("node"), batch.column("vector")], names=["pass", "order", "agree", "node", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_nodes, last_unit = np.zeros(0, np.int64), None
+        last_nodes, last_unit, places = np.zeros(0, np.int64), None, []
         for batch in batches:
             if not len(batch):
                 continue
@@ -95,11 +153,31 @@ def _neighbours(nodes: DataFrame, passes: int, threshold: float, seed: int) -> D
             linked = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], names=["node", "root"])
             last_nodes, last_unit = nodes[-WINDOW:], unit[-WINDOW:]
-
-    ordered = nodes.select("node", "vector").mapInArrow(hashed, "pass long, order binary, node long, vector array<double>")
+            order = np.frombuffer(b"".join(batch.column("order").to_pylist()), ">u8").astype(np.uint64)
+            places.append((batch.column("node").to_numpy(), batch.column("pass").to_numpy(), order, batch.column("agree").to_numpy()))
+        if places:
+            nodes, number, order, agree = (np.concatenate(x) for x in zip(*places))
+            met = pa.array(nodes[agree >= _leading(number, order, WINDOW)])
+            yield pa.RecordBatch.from_arrays([met, met], names=["node", "root"])
+
+    ordered = nodes.select("node", "vector", "toward").mapInArrow(hashed, "pass long, order binary, agree long, node long, vector array<double>")
     return ordered.repartitionByRange("pass", "order").sortWithinPartitions("pass", "order").mapInArrow(compare, "node long, root long")
 
 
+def _leading(number: np.ndarray, order: np.ndarray, window: int) -> np.ndarray:
+    """How many leading hashes a vector must share with another to have it in its window for sure.
+
+    ``number`` (the pass) and ``order`` are those of the sorted rows of one partition. What lies beyond
+    its ends isn't known, so a vector there must differ from the outermost row.
+    """
+    every = np.arange(len(order))
+    shared = np.full(len(order), -1)
+    for outside in (np.maximum(every - window - 1, 0), np.minimum(every + window + 1, len(order) - 1)):
+        bits = HASHES - np.frexp((order ^ order[outside]).astype(np.float64))[1]
+        shared = np.maximum(shared, np.where(number == number[outside], bits, -1))
+    return shared + 1
+
+
 def _exact(members: DataFrame, threshold: float) -> DataFrame:
     """Per vector and block: how many rows it links with there (``links``) and its root among them."""
 
