@@ -5,16 +5,19 @@ are joined by encoding a window around their boundary anew. The window grows unt
 each of its edges is stable, that is, until the two tokens' bytes encode to just these two tokens.
 A sequence in which all neighbours are stable is the encoding of its bytes, so nothing outside the
 window can change. One very long run of letters therefore costs about as much as many short ones.
+
+Ordinary words take the same way: new words are mostly made of known halves, so the encodings of short
+parts and the stability of token pairs are remembered and merging by rank stays rare.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,20 @@ from tessera.llm.words import text_slices
 
 #: The split pattern of the vocabulary: no token spans two matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_BYTES = 64
+LEAF_BYTES = 6
+REMEMBERED_BYTES = 64
 REMEMBERED = 200_000
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 class Vocabulary(dict):
-    """Token ranks of a vocabulary file, and as a mapping the ids of pieces of text (remembered)."""
+    """Token ranks of a vocabulary file, and as a mapping the ids of pieces of text (remembered).
+
+    Remembered ids are packed as little-endian unsigned 32-bit integers.
+    """
 
     def __init__(self, lines: bytes):
         super().__init__()
@@ -39,33 +50,39 @@ class Vocabulary(dict):
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(PATTERN)
         self.stable = lru_cache(REMEMBERED)(self._stable)
+        self.leaf = lru_cache(REMEMBERED)(self._merge)
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         rank = self.ranks.get(data)
-        ids = self.encode_bytes(data) if rank is None else [rank]
-        if len(data) <= LEAF_BYTES:
+        ids = pack_ids(self.encode_bytes(data) if rank is None else (rank,))
+        if len(data) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[piece] = ids
         return ids
 
+    def packed(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.pieces.findall(text)))
+
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.pieces.findall(text))))
+        return np.frombuffer(self.packed(text), "<u4").tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def encode_bytes(self, data: bytes) -> list[int]:
+    def encode_bytes(self, data: bytes) -> tuple[int, ...]:
         if len(data) <= LEAF_BYTES:
-            return self._merge(data)
+            return self.leaf(data)
         half = len(data) // 2
         return self._join(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
 
-    def _join(self, left: list[int], right: list[int]) -> list[int]:
+    def _join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
+        if self.stable(left[-1], right[0]):
+            return left + right
         before = after = 1
         while True:
-            middle = self._merge(self.decode(left[-before:] + right[:after]))
+            middle = self.leaf(self.decode(left[-before:] + right[:after]))
             open_left = before < len(left) and not self.stable(left[-before - 1], middle[0])
             open_right = after < len(right) and not self.stable(middle[-1], right[after])
             if not open_left and not open_right:
@@ -73,9 +90,9 @@ class Vocabulary(dict):
             before, after = before * (1 + open_left), after * (1 + open_right)
 
     def _stable(self, left: int, right: int) -> bool:
-        return self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        return self._merge(self.tokens[left] + self.tokens[right]) == (left, right)
 
-    def _merge(self, data: bytes) -> list[int]:
+    def _merge(self, data: bytes) -> tuple[int, ...]:
         """Merge the pair of lowest rank, the leftmost of equals, until none is left."""
         size, rank_of = len(data), self.ranks.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -97,7 +114,7 @@ class Vocabulary(dict):
         while start < size:
             ids.append(self.ranks[data[start : after[start]]])
             start = after[start]
-        return ids
+        return tuple(ids)
 
 
 @cache
@@ -122,7 +139,7 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
         vocabulary = _vocabulary(lines)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                ids = [np.array(vocabulary.encode(text or ""), "<u4").tobytes() for text in part.column("text").to_pylist()]
+                ids = [vocabulary.packed(text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
