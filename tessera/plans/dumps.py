@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import cell_version_stats, malformed_keys, newest_cells, repeated_rows
+from tessera.operators.history import value_periods
 from tessera.plans.common import CELL_DUMPS, current_cells_sql
 from tessera.session import state_folder
 from tessera.sources import fs
@@ -49,6 +50,21 @@ FROM {t} GROUP BY row_key, family, qualifier, value, ts HAVING count(*) >= 2"""
 )
 
 
+def cell_value_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which value every cell of the dumps held, from when until when."""
+    return _per_dump(spark, base, lambda cells: value_periods(cells, ["source"]))
+
+
+CELL_VALUE_HISTORY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source, row_key, family, qualifier, value, valid_from,
+       lead(valid_from) OVER (PARTITION BY row_key, family, qualifier ORDER BY valid_from) AS valid_to
+FROM (SELECT *, lag(value) OVER w IS DISTINCT FROM value OR row_number() OVER w = 1 AS is_change
+      FROM (SELECT row_key, family, qualifier, coalesce(ts, 0) AS valid_from, max(value) AS value FROM {t} GROUP BY ALL)
+      WINDOW w AS (PARTITION BY row_key, family, qualifier ORDER BY valid_from)) WHERE is_change"""
+    for t in CELL_DUMPS
+)
+
+
 def row_keys_without_entity(spark: SparkSession, base: str) -> DataFrame:
     """Row keys whose form does not give a clean entity id, per dump, with their number of rows."""
     return _per_dump(spark, base, malformed_keys)
