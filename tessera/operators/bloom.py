@@ -2,7 +2,9 @@
 
 Sizing follows the classic formulas for ``n`` distinct members and false-positive rate ``p``:
 ``m = max(1, trunc(-n ln p / (ln 2)^2))`` bits and ``k = max(1, round(m / n * ln 2))`` hashes.
-Bit ``i`` of a member is ``pmod(xxhash64(i, member), m)`` for ``i`` in ``0..k-1``.
+All ``k`` bits of a member lie in one block of the filter: hash ``k`` picks the block and hashes ``0..k-1``
+the bits in it. Blocks have 4,096 bits or more, so that false positives stay close to ``p``, and a filter
+of less than two blocks is one block of ``m`` bits.
 
 Building is distributed: every member explodes into its ``k`` positions, and positions are
 OR-ed into 64-bit words with a ``groupBy`` on the word index, so no task sees all members.
@@ -12,7 +14,7 @@ Probing ships the filter to the tasks in the plan, as Spark's own runtime filter
 is known from ``m`` before it is built, which decides how: up to ``max_literal_words`` 64-bit
 words the dense array is folded into the filter expression as one constant (no extra jobs);
 up to ``max_words`` it is a single scalar subquery bound as a column and tested with ``forall``;
-beyond that the bits are looked up by a join with the stored words. The rows kept are the same.
+beyond that each distinct value looks up its one block by a join. The rows kept are the same.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tessera.sources import fs
 
-HASH_NAME = "pmod(xxhash64(int i, string member), m)"
+HASH_NAME = "pmod(xxhash64(int k, string member), blocks) * width + pmod(xxhash64(int i, string member), width)"
+BLOCK_BITS = 4096
 LN2 = math.log(2.0)
 DEFAULT_FPP = 0.01
 MAX_WORDS = 1 << 22
@@ -39,9 +42,18 @@ class BloomParams:
     k: int
     hash_name: str = HASH_NAME
 
+    @property
+    def n_blocks(self) -> int:
+        return max(1, self.m // BLOCK_BITS)
+
+    @property
+    def width(self) -> int:
+        """Bits of a block; whole words when there are several blocks."""
+        return self.m if self.n_blocks == 1 else 64 * -(-self.m // (64 * self.n_blocks))
+
     @property
     def n_words(self) -> int:
-        return (self.m + 63) // 64
+        return -(-self.n_blocks * self.width // 64)
 
 
 def size_columns(n: Column, fpp: float = DEFAULT_FPP) -> tuple[Column, Column]:
@@ -58,8 +70,17 @@ def bloom_size(members: DataFrame, col: str = "member", fpp: float = DEFAULT_FPP
     return counted.select("n_members", m.alias("m"), k.alias("k"))
 
 
+def _block(value: Column, params: BloomParams) -> Column:
+    return F.pmod(F.xxhash64(F.lit(params.k).cast("int"), value), F.lit(params.n_blocks).cast("bigint"))
+
+
+def _offsets(value: Column, params: BloomParams) -> list[Column]:
+    return [F.pmod(F.xxhash64(F.lit(i).cast("int"), value), F.lit(params.width).cast("bigint")) for i in range(params.k)]
+
+
 def _positions(value: Column, params: BloomParams) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(i).cast("int"), value), F.lit(params.m)) for i in range(params.k)]
+    start = _block(value, params) * params.width if params.n_blocks > 1 else F.lit(0)
+    return [start + offset for offset in _offsets(value, params)]
 
 
 def build_bloom(
@@ -146,8 +167,8 @@ def bloom_filter_rows(
     """Rows of ``df`` whose ``col`` may be a member; members are never dropped, repeats stay.
 
     ``bits`` may pass an already loaded constant from :func:`bits_constant`. Filters above
-    ``max_words`` words are not shipped to tasks: the bits of the distinct values are then looked up by
-    a join with ``words``. The rows returned are the same at every size.
+    ``max_words`` words are not shipped to tasks: each distinct value is then joined with its block of
+    ``words``, one row for one value. The rows returned are the same at every size.
     """
     spark = df.sparkSession
     if bits is not None or params.n_words <= min(max_literal_words, max_words):
@@ -160,12 +181,12 @@ def bloom_filter_rows(
         test = F.forall(positions, lambda p: bit_test(F.col("_bloom_bits"), p))
         return bound.where(F.coalesce(test, F.lit(False))).drop("_bloom_bits")
     values = df.select(F.col(col).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    asked = values.select("_value", F.posexplode(F.array(*_positions(F.col("_value"), params))).alias("_test", "_pos"))
-    stored = words.select(F.col("word_idx").alias("_word"), F.col("bits").alias("_bits"))
-    hits = asked.join(stored, (F.col("_pos") / 64).cast("bigint") == F.col("_word")).where(
-        F.bit_get("_bits", (F.col("_pos") % 64).cast("int")) == 1
-    )
-    kept = hits.groupBy("_value").count().where(F.col("count") == params.k)
+    per_block = -(-params.width // 64)
+    word = F.struct((F.col("word_idx") % per_block).alias("at"), "bits")
+    blocks = words.groupBy((F.col("word_idx") / per_block).cast("bigint").alias("_block")).agg(F.map_from_entries(F.collect_list(word)).alias("_words"))
+    set_in = lambda offset: F.coalesce(F.bit_get(F.try_element_at("_words", (offset / 64).cast("bigint")), (offset % 64).cast("int")) == 1, F.lit(False))
+    asked = values.withColumns({"_block": _block(F.col("_value"), params), "_offsets": F.array(*_offsets(F.col("_value"), params))})
+    kept = asked.join(blocks, "_block").where(F.forall("_offsets", set_in)).select("_value")
     return df.join(kept, F.col(col) == F.col("_value"), "left_semi")
 
 

@@ -195,22 +195,30 @@ def pivot_newest(
     names = list(columns)
     if len({n.lower() for n in names}) != len(names) or key.lower() in {n.lower() for n in names}:
         raise ValueError("column names must be distinct (ignoring case) and differ from the key")
+    wide = current_values(cells, names, key)
+    values = [F.col(f"_values.c{i}") for i in range(len(names))]
+    return wide.select(key, *[(v if fill is None else F.coalesce(v, F.lit(fill))).alias(n) for v, n in zip(values, names)])
+
+
+def current_values(cells: DataFrame, qualifiers: Sequence[str], key: str = "row_key") -> DataFrame:
+    """Per ``key`` a struct ``_values`` with the fields ``c0, c1, ...``: the current value of each qualifier.
+
+    Qualifiers are data here, so any text may be one, and one may be asked for twice.
+    """
     order = F.struct(F.col("family"), F.coalesce(F.col("ts"), F.lit(0)).alias("t"), F.col("value"), F.col("ts"))
-    aggs = [F.max(F.when(F.col("qualifier") == n, order)).alias(f"_c{i}") for i, n in enumerate(names)]
-    wide = cells.groupBy(key).agg(*aggs)
-    out = [F.col(key)]
-    for i, n in enumerate(names):
-        v = F.col(f"_c{i}.value")
-        out.append((F.coalesce(v, F.lit(fill)) if fill is not None else v).alias(n))
-    return wide.select(*out)
+    newest = F.struct(*[F.max(F.when(F.col("qualifier") == q, order)).alias(f"c{i}") for i, q in enumerate(qualifiers)])
+    wide = cells.groupBy(key).agg(newest.alias("_newest"))
+    return wide.select(key, F.struct(*[F.col(f"_newest.c{i}.value").alias(f"c{i}") for i in range(len(qualifiers))]).alias("_values"))
+
+
+def delimited_values(key: Column, values: Sequence[Column], sep: str) -> Column:
+    """``key``, a tab, then ``sep + value`` for every value, the first included; no quoting, null gives ``''``."""
+    return F.concat(key, F.lit("\t"), *[part for v in values for part in (F.lit(sep), F.coalesce(v, F.lit("")))])
 
 
 def delimited_records(wide: DataFrame, key: str, columns: Sequence[str], sep: str) -> Column:
-    """``key``, a tab, then ``sep + value`` for every column, the first included; no quoting."""
-    parts = [F.lit("\t")]
-    for c in columns:
-        parts += [F.lit(sep), F.coalesce(F.col(f"`{c}`"), F.lit(""))]
-    return F.concat(F.col(key), *parts)
+    """:func:`delimited_values` of a wide table's columns."""
+    return delimited_values(F.col(key), [F.col(f"`{c}`") for c in columns], sep)
 
 
 def drop_missing(cells: DataFrame, sentinel: str = "none", value: str = "value") -> DataFrame:

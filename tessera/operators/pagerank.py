@@ -14,7 +14,8 @@ second pass over the ranks is needed. The next step reads the previous folder, s
 many steps run, a lost executor costs at most one step, and a stopped run resumes from the last
 complete folder. Each folder is written under a temporary name and renamed into place, so a
 crash or a concurrent run never leaves a half-written iteration. The weighted edges are hash-partitioned by source once and kept, so each step
-shuffles only the rank table and the partial sums, never the edges.
+shuffles only the rank table and the partial sums, never the edges. The links of a page with very many are
+dealt by their targets into several parts, and its rank is sent to each of them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tessera.sources import fs
 from tessera.sources.lines import link_lists, link_occurrences
 
 DAMPING = 0.85
+HUB_LINKS = 1_000_000
+MAX_BROADCAST_HUBS = 100_000
 
 
 @dataclass(frozen=True)
@@ -91,6 +94,18 @@ def contributions(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     return sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("share"))
 
 
+def hub_parts(edges: DataFrame, hub_links: int = HUB_LINKS) -> DataFrame:
+    """``(src, parts)`` of the pages with more than ``hub_links`` distinct targets: enough parts to fall below that."""
+    links = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_links")).where(F.col("_links") > hub_links)
+    return links.select("src", F.ceil(F.col("_links") / hub_links).cast("int").alias("parts"))
+
+
+def deal_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``edges`` with the ``part`` of its source that each one belongs to, by its target; 0 for ordinary pages."""
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    return edges.join(hubs, "src", "left").select(*edges.columns, part.alias("part"))
+
+
 def rank_step(
     ranks: DataFrame,
     edges: DataFrame,
@@ -98,6 +113,7 @@ def rank_step(
     damping: float = DAMPING,
     dangling_mass: float = 0.0,
     partitions: int | None = None,
+    hubs: DataFrame | None = None,
 ) -> DataFrame:
     """One step: new ``rank`` per node, with the old one kept as ``prev_rank`` for the deltas.
 
@@ -105,10 +121,15 @@ def rank_step(
     ``groupBy('node')`` with partial aggregation, so a page that receives a large share of all
     links is reduced on the map side and no second join is needed. With ``partitions`` (the
     partition count of ``edges``, hash-partitioned by source) the rank table is partitioned to
-    match the edges, so the edges are not shuffled.
+    match the edges, so the edges are not shuffled. With ``hubs``, ``edges`` come from :func:`deal_hubs`.
     """
-    senders = ranks.repartition(partitions, "node") if partitions else ranks
-    sent = edges.join(senders.select(F.col("node").alias("src"), "rank"), "src").select(
+    senders, on = ranks.select(F.col("node").alias("src"), "rank"), ["src"]
+    if hubs is not None:
+        every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        senders, on = senders.join(hubs, "src", "left").select("src", "rank", every_part.alias("part")), ["src", "part"]
+    if partitions:
+        senders = senders.repartition(partitions, *on)
+    sent = edges.join(senders, on).select(
         F.col("dst").alias("node"),
         (F.col("rank") * F.col("w")).alias("share"),
         F.lit(None).cast("double").alias("prev"),
@@ -152,11 +173,13 @@ class RankRun:
     mode: str = "drop"
     damping: float = DAMPING
     graph_folder: str | None = None
+    hub_links: int = HUB_LINKS
 
     def __post_init__(self) -> None:
         if self.mode not in ("drop", "redistribute"):
             raise ValueError("mode must be 'drop' or 'redistribute'")
         self._edges: DataFrame | None = None
+        self._hubs: DataFrame | None = None
         self._n: int | None = None
         self._stats: dict[int, tuple[float, float, float]] = {}
 
@@ -194,10 +217,18 @@ class RankRun:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def edges(self) -> DataFrame:
-        """The weighted edges partitioned by source and cached for the steps (see :meth:`close`)."""
+        """The weighted edges partitioned by source and cached for the steps (see :meth:`close`).
+
+        Sources with more than ``hub_links`` targets are spread over several partitions.
+        """
         if self._edges is None:
-            stored = self.edge_table()
-            self._edges = stored.repartition(self._partitions(), "src").persist(StorageLevel.MEMORY_AND_DISK)
+            stored, keys = self.edge_table(), ["src"]
+            hubs = self._stored(f"hubs-{self.hub_links}", lambda: hub_parts(stored, self.hub_links))
+            n_hubs = hubs.count()
+            if n_hubs:
+                self._hubs = F.broadcast(hubs) if n_hubs <= MAX_BROADCAST_HUBS else hubs
+                stored, keys = deal_hubs(stored, self._hubs), ["src", "part"]
+            self._edges = stored.repartition(self._partitions(), *keys).persist(StorageLevel.MEMORY_AND_DISK)
         return self._edges
 
     def completed(self) -> int:
@@ -222,7 +253,7 @@ class RankRun:
             mass = self.stats(done)[2] if (self.mode == "redistribute" and done > 0) else (
                 self._initial_mass(prev) if self.mode == "redistribute" else 0.0
             )
-            step = rank_step(prev, self.edges(), self.n, self.damping, mass, self._partitions())
+            step = rank_step(prev, self.edges(), self.n, self.damping, mass, self._partitions(), self._hubs)
             observed = Observation(f"pagerank-step-{done + 1}")
             watched = step.observe(observed, *delta_columns(self.n))
             fs.publish(self.spark, lambda tmp: watched.write.parquet(tmp), self.iter_path(done + 1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_id
 from tessera.operators import profiles
-from tessera.operators.cells import delimited_records, newest_cells, pivot_newest, union_cells
+from tessera.operators.cells import current_values, delimited_values, newest_cells, union_cells
 from tessera.operators.ordering import positions_within_groups
 from tessera.plans.common import (
     CELL_DUMPS,
@@ -241,13 +241,14 @@ def export_cell_table(
 ) -> DataFrame:
     """Export of a cell table: ``entity_id<TAB>`` then ``sep + value`` per column, one line per row key.
 
-    Values are the current ones; absent columns give empty fields and a row key holding none of
+    Columns are qualifiers, whatever their text; one may occur twice. Values are the current ones; absent columns give empty fields and a row key holding none of
     the columns still gets its line. Lines are written in row-key order into
     ``<out>/file<name>-<y>-<m>-<d>``, which must not exist.
     """
     folder = output_folder(spark, f"export_{table}", out)
-    wide = pivot_newest(read_cells(spark, base, table), columns, fill="").withColumn("entity_id", entity_id("row_key"))
-    records = wide.select("row_key", "entity_id", delimited_records(wide, "entity_id", columns, sep).alias("line"))
+    values = [F.col(f"_values.c{i}") for i in range(len(columns))]
+    rows = current_values(read_cells(spark, base, table), columns).withColumn("entity_id", entity_id("row_key"))
+    records = rows.select("row_key", "entity_id", delimited_values(F.col("entity_id"), values, sep).alias("line"))
     result = materialize(records, f"{run_folder(spark, f'export_{table}')}/records")
     write_dated_export(result, "line", ["row_key"], folder, name, run_date)
     return result

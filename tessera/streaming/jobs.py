@@ -72,7 +72,7 @@ def stream_newest_cells(
     table = f"{out}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, table, CELL_SCHEMA)
+        upsert_batch(batch, batch_id, table, CELL_SCHEMA, CELL_KEY)
 
     _run(newest.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint", trigger)
     return read_latest(spark, table, CELL_SCHEMA, CELL_KEY)
@@ -111,7 +111,7 @@ def stream_house_urls(
     table = f"{out}/table"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(form_urls(batch, base_url), batch_id, table, URL_SCHEMA)
+        upsert_batch(form_urls(batch, base_url), batch_id, table, URL_SCHEMA, ["row_key"])
 
     _run(parts.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint", trigger)
     return read_latest(spark, table, URL_SCHEMA, ["row_key"])
