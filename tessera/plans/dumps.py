@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import cell_version_stats, malformed_keys, newest_cells, repeated_rows
@@ -81,21 +81,28 @@ FROM {t} GROUP BY row_key) WHERE kind IS NOT NULL"""
 )
 
 
-def compact_cell_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def _family_folder(family: Column) -> Column:
+    """A name for the folder of a family, in letters that any storage takes."""
+    return F.concat(F.substring(F.regexp_replace(family, "[^A-Za-z0-9]", "_"), 1, 40), F.lit("-"), F.crc32(F.encode(family, "UTF-8")))
+
+
+def compact_cell_snapshot(spark: SparkSession, base: str, out: str | None = None, family: str | None = None) -> DataFrame:
     """The current version of every cell of all four dumps, stored once by family for later jobs.
 
-    The snapshot belongs to the dumps as they are now: changed dumps get another one. Its folders are
-    named after the families, in letters that any storage takes, and the family itself is a column.
+    The snapshot belongs to the dumps as they are now: changed dumps get another one. Operators on cells take
+    its rows in place of the dumps. With ``family`` only the folder of that family is read.
     """
     folder = out.rstrip("/") if out else state_folder(spark, "compact_cells", fs.qualified(spark, base))
     inputs = [table_path(base, table) for table in CELL_DUMPS]
     path = snapshot_path(spark, folder, "cells", inputs)
     if not fs.is_complete(spark, path):
         cells = [newest_cells(read_cells(spark, base, table)).select(F.lit(table).alias("source"), *CELL_COLUMNS) for table in CELL_DUMPS]
-        named = F.concat(F.substring(F.regexp_replace("family", "[^A-Za-z0-9]", "_"), 1, 40), F.lit("-"), F.crc32(F.encode("family", "UTF-8")))
-        every = reduce(DataFrame.unionByName, cells).withColumn("family_folder", named)
+        every = reduce(DataFrame.unionByName, cells).withColumn("family_folder", _family_folder(F.col("family")))
         fs.publish(spark, lambda tmp: every.write.partitionBy("family_folder").parquet(tmp), path)
-    return spark.read.parquet(path).select("source", *CELL_COLUMNS)
+    stored = spark.read.parquet(path)
+    if family is not None:
+        stored = stored.where((F.col("family_folder") == _family_folder(F.lit(family))) & (F.col("family") == family))
+    return stored.select("source", *CELL_COLUMNS)
 
 
 COMPACT_CELL_SNAPSHOT_SQL = " UNION ALL ".join(f"SELECT '{t}' AS source, * FROM {current_cells_sql(t)}" for t in CELL_DUMPS)
