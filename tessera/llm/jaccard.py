@@ -30,6 +30,7 @@ from tessera.llm.words import Words, mix, text_slices
 COORDINATES = 64
 FIRST_DEPTH, LAST_DEPTH = 2, 5
 BUCKET_ROWS = 400
+MATRIX_CELLS = 1 << 21
 BLOCK_WORDS = 400_000
 _SLOPES = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -274,31 +275,44 @@ def _block_links(block: pa.Table, words: int, threshold: float) -> tuple[np.ndar
         return nodes[:0], nodes[:0], nodes[:0]
     copies, part = block.column("copies").to_numpy()[at], block.column("part").to_numpy()[at]
     sizes = np.array([len(x) for x in sets])
-    shared = _shared(sets)
-    linked = shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-9
-    np.fill_diagonal(linked, False)
-    if not block.column("alone")[0].as_py():
-        linked &= part[:, None] != part
-    root = roots(len(at), *np.nonzero(linked))
-    some = np.flatnonzero(linked.any(axis=1))
-    return nodes[at[some]], nodes[at[root[some]]], (linked @ copies)[some]
-
-
-def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """How many elements each two sets share: products of 0/1 matrices over slices of the elements."""
+    alone, links, root = block.column("alone")[0].as_py(), np.zeros(len(at), np.int64), np.arange(len(at))
+    for start, shared in _shared(sets):
+        own = slice(start, start + len(shared))
+        linked = shared >= threshold * (sizes[own, None] + sizes - shared) - 1e-9
+        linked[np.arange(len(shared)), np.arange(start, own.stop)] = False
+        if not alone:
+            linked &= part[own, None] != part
+        links[own] = linked @ copies
+        left, right = np.nonzero(linked)
+        apart = root[left + start] != root[right]
+        if apart.any():
+            root = roots(len(at), np.concatenate([np.arange(len(at)), left[apart] + start]), np.concatenate([root, right[apart]]))
+    some = np.flatnonzero(links)
+    return nodes[at[some]], nodes[at[root[some]]], links[some]
+
+
+def _shared(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """How many elements each set shares with every other one, for some sets at a time, and the first of these.
+
+    These are products of 0/1 matrices over slices of the elements. No matrix has more than about
+    ``MATRIX_CELLS`` cells, however many sets there are.
+    """
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = count > 1
-    place = np.cumsum(common) - 1
-    keep = common[column]
-    owner, column = owner[keep], place[column[keep]]
+    keep = count[column] > 1
+    owner, column = owner[keep], column[keep]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(256, (1 << 21) // len(sets))
-    for start in range(0, int(common.sum()), width):
-        a, b = np.searchsorted(column, [start, start + width])
-        some = np.zeros((len(sets), width), np.float32)
-        some[owner[a:b], column[a:b] - start] = 1
-        shared += some @ some.T
-    return shared.astype(np.int64)
+    rows, width = (max(least, MATRIX_CELLS // len(sets)) for least in (1, 256))
+    for start in range(0, len(sets), rows):
+        mine = np.zeros(len(count), bool)
+        mine[column[(owner >= start) & (owner < start + rows)]] = True
+        held = mine[column]
+        sets_held, place = owner[held], np.cumsum(mine)[column[held]] - 1
+        shared = np.zeros((min(rows, len(sets) - start), len(sets)), np.float32)
+        for first in range(0, int(mine.sum()), width):
+            a, b = np.searchsorted(place, [first, first + width])
+            some = np.zeros((len(sets), width), np.float32)
+            some[sets_held[a:b], place[a:b] - first] = 1
+            shared += some[start : start + rows] @ some.T
+        yield start, shared

@@ -38,7 +38,8 @@ BASE_RULES = (
 )
 #: Further well-known formats.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=:,\s\\-]*?-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # with its body, if that ends before the next five dashes; so a text of many headers is read only once
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=:,\s\\]*+(?:-{1,4}+[A-Za-z0-9+/=:,\s\\]++)*+-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("hosting_token", r"gh[opsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
