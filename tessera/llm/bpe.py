@@ -31,7 +31,7 @@ from tessera.llm.words import text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
 REMEMBERED_BYTES = 64
-REMEMBERED = 200_000
+REMEMBERED, REMEMBERED_PARTS = 100_000, 50_000
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -49,8 +49,8 @@ class Vocabulary(dict):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(PATTERN)
-        self.stable = lru_cache(REMEMBERED)(self._stable)
-        self.leaf = lru_cache(REMEMBERED)(self._merge)
+        self.stable = lru_cache(REMEMBERED_PARTS)(self._stable)
+        self.leaf = lru_cache(REMEMBERED_PARTS)(self._merge)
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()

@@ -40,14 +40,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers_of(base: int, bits: int) -> np.ndarray:
+    steps = np.full(1 << bits, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    def of(base: int) -> np.ndarray:
-        steps = np.full(1 << bits, base, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES.bit_length(), keep=False)
+
 
-    return of(BASE), of(pow(BASE, -1, 1 << 64))
+def _powers(bits: int, keep: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse; only those that an ordinary slice needs are kept in memory."""
+    if keep and bits <= SLICE_BYTES.bit_length():
+        return _slice_powers()
+    return _powers_of(BASE, bits), _powers_of(pow(BASE, -1, 1 << 64), bits)
 
 
 class Words:
