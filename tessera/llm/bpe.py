@@ -31,7 +31,7 @@ from tessera.llm.words import text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
 REMEMBERED_BYTES = 64
-REMEMBERED, REMEMBERED_PARTS = 100_000, 50_000
+REMEMBERED, REMEMBERED_PARTS = 100_000, 130_000
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
