@@ -21,13 +21,13 @@ from tessera.llm.words import text_slices
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>
+    |(?!<svg\b[^>]*/>)<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(/?)([a-z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
     |<[a-z!?/][^>]*(?:>|\Z)""",
     re.S | re.I | re.X,
 )
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup svg time tt u var wbr".split())
 #: Elements that never hold main text, and words in class, id or role that say so.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset(
@@ -35,6 +35,10 @@ ASIDE_WORDS = frozenset(
     cookies dialog disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related respond
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those that also occur in names of ordinary content, as in ad-hoc or share-prices: all other parts of such a
+#: name must then speak of an aside or of layout.
+DOUBTFUL_WORDS = frozenset("ad ads alert menu notice promo related respond search share social".split())
+LAYOUT_WORDS = frozenset("area bar block bottom box button buttons container group inner item items left links list main outer panel right section slot top unit wrap wrapper".split())
 #: Common function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(
     """a and are as at be by for from in is it of on or that the this to was with
@@ -55,7 +59,12 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return True
     names = " ".join(NAMED.findall(attributes)) if attributes else ""
-    return bool(names) and tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", names.lower()))
+    return bool(names) and tag not in ("html", "body", "article", "main") and any(map(_names_aside, re.findall(r"[a-z][\w-]*", names.lower())))
+
+
+def _names_aside(name: str) -> bool:
+    parts = set(re.findall("[a-z]+", name))
+    return bool(parts & ASIDE_WORDS) and (not parts & ASIDE_WORDS <= DOUBTFUL_WORDS or parts <= ASIDE_WORDS | LAYOUT_WORDS)
 
 
 def _judge(text: str, linked: int, in_article: bool) -> int | None:

@@ -108,3 +108,11 @@ def test_a_private_key_is_masked_whole(spark):
 def test_a_small_share_of_a_huge_table_is_not_empty(spark):
     assert spark.range(1000).where(in_sample("id", 1.0)).count() == 1000
     assert 0 < spark.range(20_000_000).where(in_sample("id", 5e-7)).count() < 30
+
+
+def test_unusual_markup_loses_no_text():
+    long = "This is a sentence of the article that is long enough to be read by all of us. "
+    page = f"""<body><div class="ad-box">Buy this</div><article><p title=Don't>{long}</p><p>One <svg class="i"/>two.</p>
+    <p class="ad-hoc">It's {long}</p><div id='share-prices'>{long}</div><div class="share">Share</div><svg><text>drawn</text></svg></article>
+    <div class="sidebar-left x">More</div></body>"""
+    assert page_text.main_text(page) == f"{long}One two. It's {long}{long}".strip()
