@@ -4,28 +4,30 @@ Patterns with checks find e-mail and IP addresses, card and phone numbers. They
 less strictly, such as a phone number repeated without its country code. So all tokens that hold a digit
 or an @ are labelled jointly: neighbours share a potential, and so do repeats of the same token anywhere
 in the document. Loopy message passing makes the labels of repeats consistent, with what the patterns
-found or ruled out as evidence. The potentials are estimated from the patterns' own findings.
+found or ruled out as evidence. The potentials are estimated from the patterns' own findings in all texts.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.store import in_sample
 from tessera.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-SAMPLE_TEXTS = 20_000
-MOST_SHAPES = 5_000
+#: Shapes of tokens are counted in two tables of this many places; the smaller count holds.
+PLACES = 1 << 16
+SHAPE_CELLS = 2 * PLACES * (OTHER + 1)
+BESIDE, REPEAT = 0, 1
+ROUNDS = 10
+SLICE_LINKS = 1 << 16
 
 MARKED = re.compile("[0-9@]")
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
@@ -34,7 +36,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
-SHAPE = str.maketrans({c: "a" for c in "bcdefghijklmnopqrstuvwxyz"} | {c: "0" for c in "123456789"})
+LETTER, WORD, DIGIT = re.compile(r"[^\W\d_]"), re.compile(r"[^\W_]+"), re.compile(r"\d")
 EDGE_SIGNS = ".,;:!?\"'<>[]{}"
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -77,88 +79,111 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     return found, refused
 
 
+def token_shape(token: str) -> str:
+    """How a token is written: its digits and signs, or with letters in it only its signs."""
+    token = token.strip(EDGE_SIGNS)[:24]
+    return WORD.sub("a", token) if LETTER.search(token) else DIGIT.sub("0", token)
+
+
+def _described(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Start and end of each token, a hash of its shape, and one that its repeats share."""
+    for i, m in enumerate(TOKEN.finditer(text)):
+        same = "".join(filter(str.isalnum, m[0].lower()))
+        yield *m.span(), zlib.crc32(token_shape(m[0]).encode("utf-8", "replace")), hash(same) if len(same) > 2 else i
+
+
 class Tokens:
-    """Tokens with a digit or an @, the evidence on them, and the links between them."""
+    """Tokens with a digit or an @, the evidence on them, and the links between them, all as arrays."""
 
     def __init__(self, text: str, found: list[Span], refused: list[Span]):
-        self.bounds = [m.span() for m in TOKEN.finditer(text)]
-        self.shapes = [re.sub("a+", "a", text[a:b].lower().translate(SHAPE)).strip(EDGE_SIGNS)[:24] for a, b in self.bounds]
-        self.known = np.full(len(self.bounds), -1)
-        starts = np.array([a for a, _ in self.bounds])
-        ends = np.array([b for _, b in self.bounds])
+        tokens = np.fromiter(_described(text), [("start", np.int32), ("end", np.int32), ("shape", np.uint32), ("same", np.int64)])
+        starts, ends, self.shapes, self.same = (tokens[name].copy() for name in tokens.dtype.names)
+        self.bounds, size = np.stack([starts, ends], axis=1), len(tokens)
+        self.known = np.full(size, -1, np.int8)
         for spans in ([(OTHER, a, b) for _, a, b in refused], found):
             for kind, a, b in spans:
                 self.known[np.searchsorted(ends, a, side="right") : np.searchsorted(starts, b)] = kind
-        self.beside = [(i, i + 1) for i in range(len(starts) - 1) if starts[i + 1] - ends[i] <= 1]
-        last: dict[str, int] = {}
-        self.repeats = []
-        for i, (a, b) in enumerate(self.bounds):
-            same = "".join(filter(str.isalnum, text[a:b].lower()))
-            if len(same) > 2 and same in last:
-                self.repeats.append((last[same], i))
-            last[same] = i
-
-    def observed(self) -> Iterator[tuple[str, int, int]]:
-        """What the patterns say of shapes, neighbours and repeats, as keys to count.
+        self.joined = np.append(False, starts[1:] - ends[:-1] <= 1)[:size]
+        beside = np.flatnonzero(self.joined)
+        order = np.argsort(self.same, kind="stable")
+        again = np.flatnonzero(self.same[order[1:]] == self.same[order[:-1]])
+        self.links = [np.stack([beside - 1, beside]), np.stack([order[again], order[again + 1]])]
+
+    def observed(self) -> np.ndarray:
+        """What the patterns say of shapes, neighbours and repeats, as the cells of the model's table to count.
 
         A token that they miss but that repeats one they found is unlabelled, not a counterexample.
         """
-        label = np.where(self.known < 0, OTHER, self.known)
-        for links in (self.repeats, reversed(self.repeats)):
-            for i, j in links:
-                for missed, seen in ((i, j), (j, i)):
-                    if self.known[missed] < 0 and label[seen] != OTHER:
-                        label[missed] = -1
-        yield from ((shape, int(k), 0) for shape, k in zip(self.shapes, label) if k >= 0)
-        for name, links in (("beside", self.beside), ("repeat", self.repeats)):
-            yield from ((name, int(label[i]), int(label[j])) for i, j in links if label[i] >= 0 and label[j] >= 0)
+        label = np.where(self.known < 0, OTHER, self.known).astype(np.int64)
+        label[(self.known < 0) & np.isin(self.same, self.same[label != OTHER])] = -1
+        told = label >= 0
+        cells = [_shape_rows(self.shapes[told])[k] * (OTHER + 1) + label[told] for k in (0, 1)]
+        for name, (i, j) in enumerate(self.links):
+            both = told[i] & told[j]
+            cells.append(SHAPE_CELLS + (name * (OTHER + 1) + label[i[both]]) * (OTHER + 1) + label[j[both]])
+        return np.concatenate(cells)
+
+
+def _shape_rows(shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (shapes % PLACES).astype(np.int64), (shapes // PLACES).astype(np.int64) + PLACES
 
 
 class Model:
-    """Log potentials: of a label given a token's shape, of neighbours, and of repeats."""
-
-    def __init__(self, counts: dict[tuple[str, int, int], int]):
-        labels = np.ones(OTHER + 1)
-        shapes: dict[str, np.ndarray] = {}
-        pairs = {"beside": np.ones((OTHER + 1, OTHER + 1)), "repeat": np.ones((OTHER + 1, OTHER + 1)) + 20 * np.eye(OTHER + 1)}
-        for (name, a, b), count in counts.items():
-            if name in pairs:
-                pairs[name][a, b] += count
-                pairs[name][b, a] += count
-            else:
-                shapes.setdefault(name, np.zeros(OTHER + 1))[a] += count
-                labels[a] += count
-        prior = np.where(np.arange(OTHER + 1) == OTHER, 0.9, 0.1 / OTHER)
-        self.unknown = np.log(prior)
-        self.shapes = {shape: np.log((seen + 2 * prior) / (seen.sum() + 2)) for shape, seen in shapes.items()}
-        self.pairs = {}
-        for name, seen in pairs.items():
-            joint = seen / seen.sum()
-            self.pairs[name] = np.clip(np.log(joint / np.outer(joint.sum(1), joint.sum(0))), -3, 3)
-
-    def chances(self, tokens: Tokens, rounds: int = 10) -> np.ndarray:
-        """Marginal chance of each label for each token by loopy sum-product message passing."""
-        own = np.array([self.shapes.get(shape, self.unknown) for shape in tokens.shapes])
+    """Potentials: of a label given a token's shape, of neighbours, and of repeats.
+
+    ``counts`` has a cell for each label in each place of the two shape tables, then one for each pair of
+    labels of neighbours and of repeats. Its size is fixed, so it holds what any number of texts say.
+    """
+
+    CELLS = SHAPE_CELLS + 2 * (OTHER + 1) ** 2
+
+    def __init__(self, counts: np.ndarray):
+        self.shapes = counts[:SHAPE_CELLS].reshape(-1, OTHER + 1).astype(np.float32)
+        self.prior = np.where(np.arange(OTHER + 1) == OTHER, 0.9, 0.1 / OTHER).astype(np.float32)
+        self.pairs = []
+        for name, seen in enumerate(counts[SHAPE_CELLS:].reshape(2, OTHER + 1, OTHER + 1)):
+            joint = seen + seen.T + 1.0 + 20 * np.eye(OTHER + 1) * (name == REPEAT)
+            joint /= joint.sum()
+            self.pairs.append(np.clip(joint / np.outer(joint.sum(1), joint.sum(0)), np.exp(-3), np.exp(3)).astype(np.float32))
+
+    def own_potentials(self, tokens: Tokens) -> np.ndarray:
+        """Log potential of each label for each token by itself."""
+        first, second = _shape_rows(tokens.shapes)
+        seen = np.minimum(self.shapes[first], self.shapes[second]) + 2 * self.prior
+        own = np.log(seen / seen.sum(axis=1, keepdims=True))
         sure = np.flatnonzero(tokens.known >= 0)
         own[sure] = -12
         own[sure, tokens.known[sure]] = 0
-        links = np.array([*tokens.beside, *tokens.repeats], int).reshape(-1, 2)
-        table = np.concatenate([np.repeat(self.pairs[name][None], n, 0) for name, n in (("beside", len(tokens.beside)), ("repeat", len(tokens.repeats)))])
-        source, target = np.concatenate([links, links[:, ::-1]]).T
-        table = np.concatenate([table, table.transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(links))
-        messages = np.zeros((len(source), OTHER + 1))
+        return own
+
+    def chances(self, tokens: Tokens, rounds: int = ROUNDS) -> np.ndarray:
+        """Marginal chance of each label for each token by loopy sum-product message passing.
+
+        All messages of a round come from the beliefs of the round before. They are computed for a slice of
+        the links at a time, so a text needs little more memory than its messages.
+        """
+        own = self.own_potentials(tokens)
+        messages = [np.zeros((2, links.shape[1], OTHER + 1), np.float32) for links in tokens.links]
         belief = own
-        for _ in range(rounds if len(source) else 0):
-            new = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + table, axis=1)
-            new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
-            change = np.abs(new - messages).max()
-            messages = (messages + new) / 2
+        for _ in range(rounds if any(links.size for links in tokens.links) else 0):
+            change = 0.0
+            for links, sent, table in zip(tokens.links, messages, self.pairs):
+                for start in range(0, links.shape[1], SLICE_LINKS):
+                    part = slice(start, start + SLICE_LINKS)
+                    rest = belief[links[:, part]] - sent[::-1, part]
+                    new = np.exp(rest - rest.max(axis=2, keepdims=True)) @ table
+                    new = np.log(new / new.sum(axis=2, keepdims=True))
+                    change = max(change, float(np.abs(new - sent[:, part]).max()))
+                    sent[:, part] = (sent[:, part] + new) / 2
             belief = own.copy()
-            np.add.at(belief, target, messages)
+            for links, sent in zip(tokens.links, messages):
+                for way in (0, 1):  # what the first of a link sends arrives at the second, and back
+                    for label in range(OTHER + 1):
+                        belief[:, label] += np.bincount(links[1 - way], sent[way, :, label], len(own))
             if change < 1e-3:
                 break
-        return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
+        chance = np.exp(belief - belief.max(axis=1, keepdims=True))
+        return chance / chance.sum(axis=1, keepdims=True)
 
     def more_spans(self, text: str, found: list[Span], refused: list[Span]) -> list[Span]:
         """Runs of neighbouring tokens with one likely kind that no pattern covers."""
@@ -167,44 +192,45 @@ class Model:
             return []
         chances = self.chances(tokens)
         label = np.where((tokens.known < 0) & (chances.max(axis=1) > 0.5), chances.argmax(axis=1), OTHER)
-        joined = {j for _, j in tokens.beside}
-        breaks = np.cumsum([i not in joined or label[i] != label[i - 1] for i in range(len(label))])
+        chosen = np.flatnonzero(label != OTHER)
+        first = np.flatnonzero(~(tokens.joined[chosen] & (label[chosen] == label[chosen - 1])))
         spans = []
-        for _, run in groupby(range(len(label)), breaks.__getitem__):
-            run = list(run)
-            if label[run[0]] != OTHER:
-                a, b = tokens.bounds[run[0]][0], tokens.bounds[run[-1]][1]
-                core = text[a:b].strip(EDGE_SIGNS)
-                a += text[a:b].index(core)
-                spans.append((int(label[run[0]]), a, a + len(core)))
+        for i, j in zip(chosen[first], chosen[np.append(first[1:], len(chosen)) - 1] if len(chosen) else ()):
+            a, b = int(tokens.bounds[i, 0]), int(tokens.bounds[j, 1])
+            core = text[a:b].strip(EDGE_SIGNS)
+            a += text[a:b].index(core)
+            spans.append((int(label[i]), a, a + len(core)))
         return [s for s in spans if s[1] < s[2]]
 
 
-def train_model(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> Model:
-    """Potentials from what the patterns find in about ``sample`` texts, chosen by a hash of their content."""
+def train_model(docs: DataFrame) -> Model:
+    """Potentials from what the patterns find in all texts, counted in a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        counts = np.zeros(Model.CELLS, np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                if text and MARKED.search(text):
-                    seen.update(Tokens(text, *pattern_spans(text)).observed())
-        rows = [(*key, n) for key, n in seen.items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(("name", "a", "b", "n"), row)) for row in rows], pa.schema([("name", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
+            for part in text_slices(batch, "text"):
+                texts = (text for text in part.column("text").to_pylist() if text and MARKED.search(text))
+                cells = [Tokens(text, *pattern_spans(text)).observed() for text in texts]
+                if cells:
+                    cell, n = np.unique(np.concatenate(cells), return_counts=True)
+                    counts[cell] += n
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
 
-    chosen = docs.select(F.col("text").cast("string")).where(in_sample("text", sample / max(1, docs.count())))
-    counted = chosen.mapInArrow(count, "name string, a int, b int, n long").groupBy("name", "a", "b").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "name", "a", "b").limit(MOST_SHAPES).collect()
-    return Model({(r.name, r.a, r.b): r.n for r in rows})
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(Model.CELLS)
+    counts[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    return Model(counts)
 
 
-def find_personal_data(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the spans in every whole ``text``: ``found`` by patterns and ``added`` by the model.
 
     A span has ``kind``, its place in ``KINDS``, ``start`` and ``end`` in code points, ``end`` exclusive.
     Both lists are in order of kind and start. Null and empty texts have none.
     """
-    model = train_model(docs, sample)
+    model = train_model(docs)
     spans = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
