@@ -18,6 +18,7 @@ from tessera.llm.store import stored, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCKS = 512
+PART_BITS = 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -69,11 +70,10 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
 
     # the one block of a source that is drawn in part: up to which place its documents are taken
     split = plan.where("rest > 0 and rest < words").select(F.col("source").alias("of"), F.col("block").alias("at"), "rest")
-    inner = Window.partitionBy("source", "block").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    partly = sized.join(split, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))).select("of", "at", "rest", "place", "size")
     last = (
-        sized.join(split, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
-        .withColumn("over", F.sum("size").over(inner) - F.col("size") / 2)
-        .where("over <= rest")
+        _running_totals(partly, ["of", "at"], ["place"], "size")
+        .where(F.col("so_far") - F.col("size") / 2 <= F.col("rest"))
         .groupBy("of", "at")
         .agg(F.max("place").alias("last"))
     )
@@ -97,15 +97,43 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     )
 
 
+def _running_totals(rows: DataFrame, groups: list[str], order: list[str], amount: str) -> DataFrame:
+    """``rows`` with ``so_far``, the sum of ``amount`` in their group up to and with each row, and ``whole``, all of it.
+
+    The first column of ``order`` is a hash. Its leading bits cut every group into parts, whose sums say
+    where each part starts, so no task has to order a whole group.
+    """
+    parts = rows.withColumn("part", F.shiftright(order[0], 64 - PART_BITS))
+    group = Window.partitionBy(*groups)
+    sums = parts.groupBy(*groups, "part").agg(F.sum(amount).alias("own"))
+    before = F.coalesce(F.sum("own").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = sums.select(*groups, "part", before.alias("before"), F.sum("own").over(group).alias("whole"))
+    same = [F.col(f"r.{name}").eqNullSafe(F.col(f"s.{name}")) for name in (*groups, "part")]
+    inner = Window.partitionBy(*(f"r.{name}" for name in (*groups, "part"))).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.alias("r").join(sums.alias("s"), same).select("r.*", "whole", (F.col("before") + F.sum(amount).over(inner)).alias("so_far")).drop("part")
+
+
 def _split_tree(blocks: DataFrame, depth: int, seed: int) -> DataFrame:
-    """``blocks`` with ``shard``: at every node of a binary tree a random half of its blocks goes left."""
-    split = blocks.withColumn("shard", F.lit(0).cast("long"))
-    for level in range(depth):
-        node = Window.partitionBy("shard")
-        dealt = F.row_number().over(node.orderBy(F.xxhash64("source", "block", "copy", F.lit(seed + level)), F.col("source"), "block", "copy"))
-        right = (dealt * 2 > F.count("*").over(node)).cast("long")
-        split = split.withColumn("side", right).withColumn("shard", F.col("shard") * 2 + F.col("side")).drop("side")
-    return split
+    """``blocks`` with ``shard``: at every node of a binary tree a random half of its blocks goes left.
+
+    One random order of all drawn blocks serves the whole tree. A node holds a run of it, and as the order
+    within each half of a run is as random as before the cut, so are the halves of that half.
+    """
+    ranked = blocks.withColumns({"order": F.xxhash64("source", "block", "copy", F.lit(seed)), "drawn": F.col("copy").isNotNull().cast("long")})
+    ranked = _running_totals(stored(ranked, "block-order"), [], ["order", "source", "block", "copy"], "drawn")
+
+    def halve(node, _):
+        left = F.floor(node["size"] / 2)
+        right = node["place"] >= left
+        return F.struct(
+            F.when(right, node["place"] - left).otherwise(node["place"]).alias("place"),
+            F.when(right, node["size"] - left).otherwise(left).alias("size"),
+            (node["shard"] * 2 + right.cast("long")).alias("shard"),
+        )
+
+    root = F.struct((F.col("so_far") - 1).alias("place"), F.col("whole").alias("size"), F.lit(0).cast("long").alias("shard"))
+    shard = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, halve)["shard"] if depth else F.lit(0).cast("long")
+    return ranked.withColumn("shard", shard).drop("order", "drawn", "so_far", "whole")
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
