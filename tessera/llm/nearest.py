@@ -4,7 +4,8 @@ An index is fitted on a bounded sample: the sample is halved again and again acr
 greatest spread, which gives lists of equal size, each with a centroid. Every vector is filed under its
 nearest centroid, and near a boundary also under others that are almost as near. The centroids form a
 small graph in memory, which is searched greedily. A query looks into the lists whose centroids are not
-much further away than the nearest one, and compares itself with all their vectors exactly.
+much further away than the nearest one, and compares itself with all their vectors exactly. How much
+further is measured on the sample, as the least ratio that finds the neighbours of its vectors there.
 
 Equal vectors are filed and looked up once, with the smallest of their ids. Long lists are compared in
 blocks of bounded size, of both their vectors and their queries.
@@ -31,7 +32,8 @@ LIST_BLOCK = 4000
 SLICE_PAIRS, SLICE_NUMBERS = 1 << 20, 1 << 22
 GRAPH_DEGREE = 12
 FILED_UNDER, FILED_RATIO = 4, 1.08
-SEARCH_RATIO = 1.22
+EXPLORE_RATIO = 1.15
+RECALL, TRIAL_QUERIES = 0.95, 256
 
 
 class CentroidGraph:
@@ -53,11 +55,12 @@ class CentroidGraph:
         order = np.argsort(centred @ spread, kind="stable")
         return part[order[: len(part) // 2]], part[order[len(part) // 2 :]]
 
-    def within(self, unit: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, unit: np.ndarray, ratio: float, most: int | None = None, explore: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of vector and list: centroids at most ``ratio`` times as far as the nearest one found.
 
         The search starts at a few centroids and goes on to the neighbours of every centroid that
-        qualifies, until none is new. ``most`` keeps only so many of the nearest.
+        qualifies, until none is new. ``most`` keeps only so many of the nearest. A larger ratio ``explore``
+        goes on from more centroids than it returns, so that the search doesn't end far from the nearest one.
         """
         count = len(self.centroids)
         seen = np.zeros((len(unit), count), bool)
@@ -69,7 +72,7 @@ class CentroidGraph:
         while len(vector):
             seen[vector, centroid] = True
             distance[vector, centroid] = np.sqrt(np.maximum(0, 1 + squares[centroid] - 2 * np.einsum("ij,ij->i", unit[vector], self.centroids[centroid])))
-            good = (distance <= ratio * distance.min(axis=1, keepdims=True)) & ~opened
+            good = (distance <= max(ratio, explore) * distance.min(axis=1, keepdims=True)) & ~opened
             opened |= good
             vector, at = np.nonzero(good)
             vector, centroid = np.repeat(vector, self.links.shape[1]), self.links[at].ravel()
@@ -80,6 +83,22 @@ class CentroidGraph:
             good &= distance <= np.partition(distance, most - 1, axis=1)[:, most - 1 : most]
         return np.nonzero(good)
 
+    def ratio_for(self, sample: np.ndarray, k: int, recall: float = RECALL) -> float:
+        """The least search ratio that finds this share of the ``k`` nearest of some vectors of ``sample``.
+
+        In the whole table the nearest ones are nearer still, so they are found at least as often.
+        """
+        asking = np.unique(np.linspace(0, len(sample) - 1, TRIAL_QUERIES).astype(int))
+        cosine = sample[asking] @ sample.T
+        cosine[np.arange(len(asking)), asking] = -np.inf
+        k = min(k, len(sample) - 1)
+        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k else np.zeros((len(asking), 0), int)
+        distance = np.sqrt(np.maximum(0, 1 + (self.centroids**2).sum(axis=1) - 2 * sample[asking] @ self.centroids.T))
+        needed = np.full((len(asking) * k, len(self.centroids)), np.inf)
+        vector, at = self.within(sample[near.ravel()], FILED_RATIO, FILED_UNDER) if k else np.zeros((2, 0), int)
+        needed[vector, at] = (distance / distance.min(axis=1, keepdims=True))[vector // max(1, k), at]
+        return float(np.quantile(needed.min(axis=1), recall, method="higher")) + 1e-9 if k else 1.0
+
 
 def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the ``k`` rows nearest to each query row found.
@@ -88,7 +107,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame
     of the original vectors in double precision; equal scores are ranked by ``vec_id``. A row isn't its
     own neighbour. Vectors without a direction (see ``usable_vectors``) take no part.
 
-    At most SAMPLE_VECTORS vectors fit the index; all are filed in it.
+    At most SAMPLE_VECTORS vectors fit the index and its search ratio; all are filed in it.
     """
     rows = usable_vectors(table).where("vector is not null").withColumns({"asks": F.coalesce(is_query, F.lit(False)), "node": F.xxhash64("vector")})
     rows = stored(rows, "indexed-vectors")
@@ -102,14 +121,16 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame
     sample = chosen.select("vector").toArrow()
     if not total:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    graph = CentroidGraph(directions(sample.column(0)), min(MOST_LISTS, max(1, total // LIST_ROWS)))
+    unit = directions(sample.column(0))
+    graph = CentroidGraph(unit, min(MOST_LISTS, max(1, total // LIST_ROWS)))
+    search_ratio = graph.ratio_for(unit, k)
 
-    def filed(ratio: float, most: int | None):
+    def filed(ratio: float, most: int | None, explore: float = 1.0):
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), 1000):
                     part = batch.slice(start, 1000)
-                    vector, at = graph.within(directions(part.column("vector")), ratio, most)
+                    vector, at = graph.within(directions(part.column("vector")), ratio, most, explore)
                     taken = part.take(pa.array(vector))
                     yield pa.RecordBatch.from_arrays([pa.array(at), *(taken.column(c) for c in ("node", "ids", "vector"))], names=["list", "node", "ids", "vector"])
 
@@ -117,7 +138,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame
 
     kind = "list long, node long, ids array<long>, vector array<double>"
     postings = stored(nodes.select("node", "ids", "vector").mapInArrow(filed(FILED_RATIO, FILED_UNDER), kind), "postings")
-    queries = stored(nodes.where("asks").select("node", "ids", "vector").mapInArrow(filed(SEARCH_RATIO, None), kind), "list-queries")
+    queries = stored(nodes.where("asks").select("node", "ids", "vector").mapInArrow(filed(search_ratio, None, EXPLORE_RATIO), kind), "list-queries")
     # long lists are dealt into parts, and so are their queries; each part of one meets each part of the other
     both = postings.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True)))
     parts = [F.greatest(F.lit(1), F.ceil(F.count_if(kind) / F.lit(LIST_BLOCK))).cast("int").alias(name) for name, kind in (("parts", ~F.col("asks")), ("query_parts", F.col("asks")))]
