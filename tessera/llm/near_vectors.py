@@ -2,12 +2,13 @@
 
 Each pass orders the vectors lexicographically by many concatenated random hashes, the signs of random
 projections, so that similar vectors tend to stand close together. Every vector is compared with its
-neighbours in a bounded window. Where many vectors point roughly the same way, it takes more hashes to
+neighbours in a bounded window. The windows hold the vectors rounded to a byte a component, which is a
+fraction of what the vectors take, and the threshold there is lower by the rounding. Where many vectors point roughly the same way, it takes more hashes to
 get a partner into the window. So each pass also tells which vectors would have met an imagined partner
 right at the threshold, and regions of a density at which too few have met theirs go through more passes.
 Once comparing the remaining vectors with each other costs less than the passes they still need, that is
-done instead. The verified pairs are united to groups. Within a group all vectors are then compared in
-blocks, which gives each one its full number of links however large the group is.
+done instead. The pairs are united to groups. Within a group all vectors are then compared in full, in
+blocks, which verifies its links and gives each vector its full number of them however large the group is.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from tessera.llm.groups import components, in_blocks, roots, whole_groups
 from tessera.llm.store import stored
 from tessera.llm.vectors import directions, usable_vectors
 
-WINDOW = 128
+WINDOW = 512
 BLOCK_ROWS = 1500
 HASHES = 64
+PASSES_AT_ONCE = 16  # bounds the disk that the sorted copies of the vectors take at a time
 LANDMARKS, DENSITIES = 256, 10
 PASS_ROWS = 512  # a pass costs a vector about as much as a comparison with so many others
 
@@ -73,12 +75,13 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, recall: float = 0.
 def _neighbours(nodes: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     """Links (``node``, ``root``) that join every two similar vectors, each pair with the chance ``recall``."""
     rows, done = nodes.count(), 0
+    if rows < 2:
+        return nodes.select("node", F.col("node").alias("root"))
     passes = passes_for(rows, threshold, recall)
-    waiting, links = nodes.select("node", "vector"), []
-    if rows > PASS_ROWS * passes:
-        landmarks = directions(nodes.orderBy("node").limit(LANDMARKS).select("vector").toArrow().column(0))
-        waiting = _placed(waiting, landmarks).withColumn("met", F.lit(False))
-    while rows > PASS_ROWS * passes:
+    landmarks = directions(nodes.orderBy("node").limit(LANDMARKS).select("vector").toArrow().column(0))
+    waiting, links = _placed(nodes.select("node", "vector"), landmarks).withColumn("met", F.lit(False)), []
+    while not done or rows > PASS_ROWS * passes:
+        passes = min(passes, PASSES_AT_ONCE)
         seen = stored(_passes(waiting, range(done, done + passes), landmarks, threshold, seed).distinct(), "window-links")
         links.append(seen.where("node <> root"))
         now = seen.where("node = root").select("node", F.lit(True).alias("now"))
@@ -126,44 +129,62 @@ def _passes(nodes: DataFrame, passes: range, landmarks: np.ndarray, threshold: f
             aside = aside - (aside * unit).sum(axis=1, keepdims=True) * unit
             aside /= np.maximum(np.sqrt((aside * aside).sum(axis=1, keepdims=True)), 1e-300)
             partner = threshold * unit + math.sqrt(1 - threshold**2) * aside
+            rounded = _rounded(unit)
             for k in passes:
                 planes = np.random.default_rng((seed, k)).standard_normal((unit.shape[1], HASHES))
                 above = unit @ planes > 0
                 apart = above != (partner @ planes > 0)
                 agree = np.where(apart.any(axis=1), apart.argmax(axis=1), HASHES)
-                signs = np.packbits(above, axis=1)
-                order = pa.array([row.tobytes() for row in signs], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), k)), order, pa.array(agree), batch.column("node"), batch.column("vector")], names=["pass", "order", "agree", "node", "vector"])
+                order = np.packbits(above, axis=1).view(">i8").ravel().astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), k)), pa.array(order), pa.array(agree), batch.column("node"), rounded], names=["pass", "order", "agree", "node", "rounded"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_nodes, last_unit, places = np.zeros(0, np.int64), None, []
+        last_nodes, last_unit, last_slack, places = np.zeros(0, np.int64), None, np.zeros(0, np.float32), []
         for batch in batches:
             if not len(batch):
                 continue
-            unit = directions(batch.column("vector"))
-            nodes = np.concatenate([last_nodes, batch.column("node").to_numpy()])
+            unit, slack = _from_rounded(batch.column("rounded"))
+            nodes, slack = np.concatenate([last_nodes, batch.column("node").to_numpy()]), np.concatenate([last_slack, slack])
             unit = unit if last_unit is None else np.concatenate([last_unit, unit])
             left, right = [], []
             for start in range(0, len(nodes), WINDOW):
-                i, j = np.nonzero(unit[start : start + WINDOW] @ unit[start : start + 2 * WINDOW].T >= threshold)
+                here, near = slice(start, start + WINDOW), slice(start, start + 2 * WINDOW)
+                i, j = np.nonzero(unit[here] @ unit[near].T >= threshold - slack[here, None] - slack[near])
                 later = j > i
                 left.append(i[later] + start)
                 right.append(j[later] + start)
             root = roots(len(nodes), np.concatenate(left), np.concatenate(right))
             linked = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], names=["node", "root"])
-            last_nodes, last_unit = nodes[-WINDOW:], unit[-WINDOW:]
-            order = np.frombuffer(b"".join(batch.column("order").to_pylist()), ">u8").astype(np.uint64)
+            last_nodes, last_unit, last_slack = nodes[-WINDOW:], unit[-WINDOW:], slack[-WINDOW:]
+            order = batch.column("order").to_numpy().view(np.uint64)
             places.append((batch.column("node").to_numpy(), batch.column("pass").to_numpy(), order, batch.column("agree").to_numpy()))
         if places:
             nodes, number, order, agree = (np.concatenate(x) for x in zip(*places))
             met = pa.array(nodes[agree >= _leading(number, order, WINDOW)])
             yield pa.RecordBatch.from_arrays([met, met], names=["node", "root"])
 
-    ordered = nodes.select("node", "vector", "toward").mapInArrow(hashed, "pass long, order binary, agree long, node long, vector array<double>")
+    ordered = nodes.select("node", "vector", "toward").mapInArrow(hashed, "pass long, order long, agree long, node long, rounded binary")
     return ordered.repartitionByRange("pass", "order").sortWithinPartitions("pass", "order").mapInArrow(compare, "node long, root long")
 
 
+def _rounded(unit: np.ndarray) -> pa.Array:
+    """Each row scaled so that its largest component is 127, as one signed byte a component."""
+    scaled = np.rint(unit * (127 / np.abs(unit).max(axis=1, keepdims=True))).astype(np.int8)
+    return pa.array([row.tobytes() for row in scaled], pa.binary())
+
+
+def _from_rounded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rounded vectors at length 1, and for each one the share it may have in the error of a cosine.
+
+    Rounding errors are spread evenly over one step and mostly cancel out. Together the shares of two
+    vectors are over five standard deviations.
+    """
+    scaled = np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    length = np.sqrt((scaled * scaled).sum(axis=1))
+    return scaled / length[:, None], 1.2 / length
+
+
 def _leading(number: np.ndarray, order: np.ndarray, window: int) -> np.ndarray:
     """How many leading hashes a vector must share with another to have it in its window for sure.
 
