@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tessera.plans import corpus, dumps, friends, houses, keyvalues, links, membership, points, schools, sites
+from tessera.plans import corpus, deliveries, dumps, friends, houses, keyvalues, links, membership, places, points, reviews, schools, sites
 from tessera.streaming import jobs as streaming
 
-MODULES = (sites, schools, houses, dumps, friends, links, keyvalues, corpus, membership, points, streaming)
+MODULES = (sites, schools, houses, dumps, friends, links, keyvalues, corpus, membership, points, places, deliveries, reviews, streaming)
 
 
 def _jobs() -> dict[str, object]:

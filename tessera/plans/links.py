@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tessera
+from tessera.operators.depths import shortest_ways
 from tessera.operators.pagerank import (
     DAMPING,
     RankRun,
+    all_nodes,
     contributions,
     link_graph,
     node_kinds,
     step_deltas,
 )
-from tessera.session import state_folder
+from tessera.session import run_folder, state_folder
 from tessera.sources import fs
 from tessera.sources.tables import read_lines, table_path
 
@@ -30,6 +32,7 @@ TOLERANCE = 0.01
 MAX_STEPS = 50
 FIXED_STEPS = 10
 TOP_PAGES = 100
+START_PAGE = "n10000000000001"
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -222,3 +225,9 @@ def top_ranked_pages(spark: SparkSession, base: str, k: int = TOP_PAGES) -> Data
 TOP_RANKED_PAGES_SQL = _converged_sql(MAX_STEPS, "l1") + (
     f"SELECT row_number() OVER (ORDER BY rank DESC, node)::INTEGER AS position, node, rank FROM final ORDER BY position LIMIT {TOP_PAGES}"
 )
+
+
+def click_depths(spark: SparkSession, base: str, start: str = START_PAGE) -> DataFrame:
+    """How many clicks every page is away from ``start``, and the page before it on a shortest way."""
+    graph = link_graph(_lines(spark, base))
+    return shortest_ways(graph.links, all_nodes(graph), start, run_folder(spark, "click_depths")).withColumnRenamed("node", "page")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_id
 from tessera.operators.cells import flag_blank_rows, keep_rows, missing_counts, newest_cells, pivot_newest, populated_rows
-from tessera.plans.common import ENTITY_SQL, current_cells_sql, materialize, output_folder
+from tessera.operators.school_facts import FACTS, READABLE, school_facts, school_table, unreadable_facts
+from tessera.plans.common import ENTITY_SQL, current_cells_sql, materialize, new_output, output_folder
 from tessera.plans.sites import export_cell_table, export_lines_sql
 from tessera.sources.sinks import snapshot_path, write_lines, write_lines_once, write_snapshot
 from tessera.sources.tables import read_cells, table_path
@@ -142,3 +143,34 @@ def _csv_columns_sql(table: str, columns: tuple[str, ...]) -> str:
 
 
 EXPORT_SCHOOL_CSV_SQL = _csv_columns_sql("school_cells", SCHOOL_EXPORT_COLUMNS)
+
+
+def school_directory(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The scraped school facts as one typed row per school.
+
+    The table goes to ``table`` in the run folder. Values that can't be read as their type are null there
+    and kept in ``unreadable`` with their row key and qualifier.
+    """
+    folder = new_output(spark, "school_directory", out)
+    facts = materialize(school_facts(read_cells(spark, base, "school_cells")), f"{folder}/facts")
+    materialize(unreadable_facts(facts), f"{folder}/unreadable")
+    return materialize(school_table(facts), f"{folder}/table")
+
+
+def _school_directory_sql() -> str:
+    checks = {kind: pattern.replace(r"\A", "").replace(r"\z", "") for kind, pattern in READABLE.items()}
+    rule = " ".join(f"WHEN qualifier = '{name}' THEN regexp_full_match(fact, '{checks[kind]}')" for name, (_, kind) in FACTS.items() if kind in checks)
+    typed = {"string": "VARCHAR", "int": "INT", "double": "DOUBLE", "boolean": "VARCHAR"}
+    columns = []
+    for name, (column, kind) in FACTS.items():
+        pick = f"max(fact) FILTER (WHERE qualifier = '{name}' AND readable)::{typed[kind]}"
+        columns.append(f"{f'lower({pick}) = $$yes$$' if kind == 'boolean' else pick} AS {column}")
+    return f"""
+WITH t AS (SELECT row_key, qualifier, trim(value, ' ') AS v FROM {current_cells_sql('school_cells', "family = 'property'")}),
+f AS (SELECT row_key, qualifier, CASE WHEN lower(v) NOT IN ('', 'none', 'n/a') THEN v END AS fact FROM t),
+r AS (SELECT *, coalesce(CASE {rule} END, true) AS readable FROM f)
+SELECT row_key, {', '.join(columns)}, (count(*) FILTER (WHERE NOT readable))::INT AS n_unreadable FROM r GROUP BY row_key
+"""
+
+
+SCHOOL_DIRECTORY_SQL = _school_directory_sql()
