@@ -13,6 +13,8 @@ is one number for each block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,7 @@ from tessera.llm.store import stored
 from tessera.llm.words import BASE, Words, mix, text_slices
 
 BLOCK_BYTES = 16 << 20
+SLICE_TOKENS = 1 << 18
 #: Texts that are only scored, those that set the weights of the mix, and those that are counted for it.
 SCORED, TUNING, COUNTED = range(3)
 BINS = 4
@@ -53,16 +56,34 @@ class _Block:
         self.tokens = len(words)
         self.every = np.concatenate([words & ~np.uint64(1), mix(before * np.uint64(BASE) + words) | np.uint64(1)])
 
-    def estimates(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token: its count, that of the token before it, and its three estimates."""
-        place = np.unique(self.every, return_inverse=True)[1]
+    def estimates(self, counts: np.ndarray, totals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Of each token: its count, that of the token before it, and its three estimates.
+
+        They come in slices of ``SLICE_TOKENS``, as the estimates of a whole block take many times its size.
+        """
+        place = _places(self.every)
         word, pair = counts[place[: self.tokens]], counts[place[self.tokens :]]
+        del place
         before = np.empty_like(word)
         before[1:] = word[:-1]
         starts = np.cumsum(self.sizes) - self.sizes
         before[starts] = word[starts + self.sizes - 1]
-        shares = [pair / np.maximum(before, 1), word / max(totals[0], 1), np.full(len(word), 1 / (totals[1] + 1))]
-        return word, before, np.stack(shares, axis=1)
+        for first in range(0, len(word), SLICE_TOKENS):
+            w, b, p = (x[first : first + SLICE_TOKENS] for x in (word, before, pair))
+            shares = [p / np.maximum(b, 1), w / max(totals[0], 1), np.full(len(w), 1 / (totals[1] + 1))]
+            yield w, b, np.stack(shares, axis=1)
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones in ascending order."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    del ordered
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - np.int32(1)
+    return places
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -152,11 +173,15 @@ def _tuned(texts: DataFrame, counts: DataFrame, totals: np.ndarray) -> np.ndarra
     """Weights learned on the tuning texts. They are summed up in cells of nearly equal estimates."""
 
     def sort(group: pa.Table, known: pa.Table) -> pa.Table:
-        _, before, shares = _Block(group).estimates(_unpack(known.sort_by("part")["others"]), totals)
-        with np.errstate(divide="ignore"):
-            bins = np.maximum(np.rint(BINS * np.log2(shares[:, :2])), -1e4).astype(int)
-        cells, tokens = np.unique(np.column_stack([_bucket(before), bins]), axis=0, return_counts=True)
-        return pa.table([*map(pa.array, cells.T), pa.array(tokens)], names=["bucket", "follows", "occurs", "tokens"])
+        found = []
+        for _, before, shares in _Block(group).estimates(_unpack(known.select(["part", "others"]).sort_by("part")["others"]), totals):
+            with np.errstate(divide="ignore"):
+                bins = np.maximum(np.rint(BINS * np.log2(shares[:, :2])), -1e4).astype(np.int64) + (1 << 14)
+            found.append(np.unique(_bucket(before).astype(np.int64) << 32 | bins[:, 0] << 16 | bins[:, 1], return_counts=True))
+        cells, place = np.unique(np.concatenate([cells for cells, _ in found]), return_inverse=True)
+        tokens = np.bincount(place, np.concatenate([tokens for _, tokens in found])).astype(np.int64)
+        columns = [cells >> 32, (cells >> 16 & 0xFFFF) - (1 << 14), (cells & 0xFFFF) - (1 << 14), tokens]
+        return pa.table([*map(pa.array, columns)], names=["bucket", "follows", "occurs", "tokens"])
 
     is_tuning = F.col("block") % 3 == TUNING
     cells = (
@@ -189,11 +214,12 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         block = _Block(group)
-        word, before, shares = block.estimates(_unpack(known.sort_by("part")["counts"]), totals)
+        scores = [
+            (word > 0, np.log10((word + 0.1) / (totals[0] + 0.1 * (totals[1] + 1))), np.log10((shares * weights[_bucket(before)]).sum(axis=1)))
+            for word, before, shares in block.estimates(_unpack(known.select(["part", "counts"]).sort_by("part")["counts"]), totals)
+        ]
         starts = np.cumsum(block.sizes) - block.sizes
-        base = np.log10((word + 0.1) / (totals[0] + 0.1 * (totals[1] + 1)))
-        model = np.log10((shares * weights[_bucket(before)]).sum(axis=1))
-        known_tokens, base, model = (np.add.reduceat(x, starts) for x in ((word > 0).astype(np.int64), base, model))
+        known_tokens, base, model = (np.add.reduceat(np.concatenate(x), starts, dtype=kind) for x, kind in zip(zip(*scores), (np.int64, float, float)))
         columns = [group["doc_id"], group["held_out"], block.sizes, known_tokens, np.full(len(group), totals[0]), base, model]
         return pa.table([x if isinstance(x, pa.ChunkedArray) else pa.array(x) for x in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -6,10 +6,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,21 @@ def test_weights_are_learned_on_texts_left_out_of_the_counts(spark):
     assert math.log10(1 / 3) - 0.15 < per_word < math.log10(1 / 3) + 0.05
 
 
+def test_a_large_block_is_scored_in_little_memory():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(map(str, rng.integers(0, 50_000, 2000))) for _ in range(1000)]
+    block = language_model._Block(pa.table({"text": texts}))
+    counts = np.unique(block.every, return_counts=True)[1]
+    tracemalloc.start()
+    try:
+        tokens = sum(len(estimates[0]) for estimates in block.estimates(counts, np.array([block.tokens, 50_000])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens == block.tokens == 2_001_000
+    assert most < 70 * tokens
+
+
 def test_mix_weights_are_recovered():
     rng = np.random.default_rng(2)
     truth = np.array([0.5, 0.3, 0.2])
