@@ -7,9 +7,10 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import friends as friend_ops
-from tessera.operators import localities
+from tessera.operators import localities, ordering
 from tessera.operators.history import value_periods
 from tessera.plans import dumps, friends, places
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -29,6 +30,18 @@ def test_jobs_match_their_sql(spark, root, job, sql, folder):
     assert_same_rows(spark_rows(job(spark, base)), duck_rows(base, sql))
 
 
+def test_hidden_pairs_of_one_long_list_are_ranked_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 2000)
+    people = [f"p{i:03d}" for i in range(200)]
+    known = spark.createDataFrame([("hub", person) for person in people], "src string, dst string")
+    hidden = spark.createDataFrame([(a, b) for a in people for b in people if a < b] + [("p000", "q")], "a string, b string")
+    ranks = friend_ops.hidden_friend_ranks(known, hidden)
+    tasks = [row["count"] for row in ranks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 200 * 199 + 2 and max(tasks) <= 8000
+    assert ranks.where("hit").count() == 200 * 10
+    assert sorted(map(tuple, ranks.where("n = 0").collect())) == [("p000", "q", 0, None, False), ("q", "p000", 0, None, False)]
+
+
 @pytest.mark.parametrize("max_versions", [1_000_000, 3])
 def test_periods_of_a_cell(spark, max_versions):
     versions = [("a", 5), ("a", 7), ("b", 9), (None, 10), (None, 12), ("", 13), ("b", 14), ("a", 14), ("b", 20), ("b", None), ("a", 30), ("a", 31)]
