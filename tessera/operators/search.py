@@ -7,6 +7,8 @@ weights, so a search joins the terms of its phrases with it and adds up.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 def terms_of(text: Column | str) -> Column:
     """Runs of ASCII letters in lower case, after apostrophes are dropped (``Don't`` gives ``dont``)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.transform(F.regexp_extract_all(F.translate(text, "'", ""), F.lit("[A-Za-z]+"), F.lit(0)), F.lower)
+    return F.regexp_extract_all(F.translate(text, f"{ascii_uppercase}'", ascii_lowercase), F.lit("[a-z]+"), F.lit(0))
 
 
 def term_counts(texts: DataFrame, document: str, text: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_unreadable_facts_are_set_aside(spark):
     assert sorted(map(tuple, school_facts.unreadable_facts(facts).collect())) == [("s$1", "Magnet", "maybe"), ("s$1", "Student/Teacher Ratio", "1.5x")]
 
 
+def test_terms_are_ascii_letters_found_without_a_step_for_each_term(spark):
+    texts = spark.createDataFrame([("Don't STOP\u212aing, \u0130t's na\u00efve 2Go''",), ("",), (None,)], "text string")
+    terms = texts.select(search.terms_of("text").alias("terms"))
+    assert [row.terms for row in terms.collect()] == [["dont", "stop", "ing", "ts", "na", "ve", "go"], [], None]
+    assert "lambda" not in terms._jdf.queryExecution().toString()
+
+
 def test_search_of_small_texts(spark):
     texts = [("b", "Don't stop"), ("a", "dont STOP"), ("c", "stop stop and more words of other kinds"), ("d", None), ("e", "42")]
     weights = search.term_weights(search.term_counts(spark.createDataFrame(texts, "doc string, text string"), "doc", "text"), "doc")
