@@ -43,15 +43,15 @@ def test_only_new_files_are_read(spark, root, scratch):
     base, out = f"{scratch}/tables", f"{scratch}/out"
     for table in deliveries.CELL_DUMPS:
         os.makedirs(f"{base}/{table}.parquet")
-        shutil.copy(os.path.join(root, "odd", f"{table}.parquet"), f"{base}/{table}.parquet/first.parquet")
+        shutil.copyfile(os.path.join(root, "odd", f"{table}.parquet"), f"{base}/{table}.parquet/first.parquet")
     deliveries.incremental_cell_snapshot(spark, base, out)
-    shutil.copy(os.path.join(root, "sf0.001", "house_cells.parquet"), f"{base}/house_cells.parquet/second.parquet")
+    shutil.copyfile(os.path.join(root, "sf0.001", "house_cells.parquet"), f"{base}/house_cells.parquet/second.parquet")
     updated = deliveries.incremental_cell_snapshot(spark, base, out)
     everything = deliveries._dumps(spark, base)
     assert_same_rows(spark_rows(updated), spark_rows(newest_cells(everything, ["source"])))
     assert deliveries.incremental_cell_snapshot(spark, base, out).inputFiles() == updated.inputFiles()
     assert len(os.listdir(out)) == 2
-    shutil.copy(f"{base}/host_cells.parquet/first.parquet", f"{base}/house_cells.parquet/first.parquet")  # changed: all is built anew
+    shutil.copyfile(f"{base}/host_cells.parquet/first.parquet", f"{base}/house_cells.parquet/first.parquet")  # changed: all is built anew
     rebuilt = deliveries.incremental_cell_snapshot(spark, base, out)
     assert_same_rows(spark_rows(rebuilt), spark_rows(newest_cells(deliveries._dumps(spark, base), ["source"])))
 
