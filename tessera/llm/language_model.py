@@ -13,10 +13,11 @@ is one number for each block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,48 +53,76 @@ class _Block:
                 sizes.append(words.counts + 1)
         self.sizes = np.concatenate(sizes)
         words = np.concatenate(found)
-        before = np.concatenate(([_END], words[:-1]))[: len(words)]
-        self.tokens = len(words)
-        self.every = np.concatenate([words & ~np.uint64(1), mix(before * np.uint64(BASE) + words) | np.uint64(1)])
+        del found
+        self.tokens = size = len(words)
+        self.every = np.empty(2 * size, np.uint64)
+        before = _END
+        for first in range(0, size, SLICE_TOKENS):
+            part = words[first : first + SLICE_TOKENS]
+            pairs = np.concatenate(([before], part[:-1])) * np.uint64(BASE) + part
+            self.every[first : first + len(part)] = part & ~np.uint64(1)
+            self.every[size + first : size + first + len(part)] = mix(pairs) | np.uint64(1)
+            before = part[-1]
 
     def estimates(self, counts: np.ndarray, totals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Of each token: its count, that of the token before it, and its three estimates.
 
         They come in slices of ``SLICE_TOKENS``, as the estimates of a whole block take many times its size.
+        The hashes are given up for them.
         """
-        place = _places(self.every)
-        word, pair = counts[place[: self.tokens]], counts[place[self.tokens :]]
-        del place
+        places = _places(self.every)
+        del self.every
+        word, pair = places[: self.tokens], places[self.tokens :]
         before = np.empty_like(word)
         before[1:] = word[:-1]
         starts = np.cumsum(self.sizes) - self.sizes
         before[starts] = word[starts + self.sizes - 1]
-        for first in range(0, len(word), SLICE_TOKENS):
-            w, b, p = (x[first : first + SLICE_TOKENS] for x in (word, before, pair))
+        for first in range(0, self.tokens, SLICE_TOKENS):
+            w, b, p = (counts[x[first : first + SLICE_TOKENS]] for x in (word, before, pair))
             shares = [p / np.maximum(b, 1), w / max(totals[0], 1), np.full(len(w), 1 / (totals[1] + 1))]
             yield w, b, np.stack(shares, axis=1)
 
 
 def _places(keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the distinct ones in ascending order."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = ordered[1:] != ordered[:-1]
-    del ordered
+    """The place of each key among the distinct ones in ascending order.
+
+    Keys are sorted in ranges by their highest bits, so that the helper tables stay small.
+    """
     places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - np.int32(1)
+    ranges = keys.astype("<u8", copy=False).view(np.uint8)[7::8] >> 4
+    smaller = 0
+    for i in range(16):
+        mine = np.flatnonzero(ranges == i)
+        if len(mine):
+            part = keys[mine]
+            order = np.argsort(part)
+            ranked = np.cumsum(_is_new(part[order]), dtype=np.int32)
+            places[mine[order]] = ranked + np.int32(smaller - 1)
+            smaller += int(ranked[-1])
     return places
 
 
+def _is_new(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted keys is the first of its kind."""
+    is_new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return is_new
+
+
 def _pack(counts: np.ndarray) -> bytes:
     """Counts with all their lowest bytes first, and so on: nearly all of the rest is zero and compresses."""
-    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return counts.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack(column: pa.ChunkedArray) -> np.ndarray:
-    parts = [np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for data in column.to_pylist()]
-    return np.concatenate([np.zeros(0, np.int64), *parts])
+def _unpack(column: pa.ChunkedArray, order: Iterable[int]) -> np.ndarray:
+    """The counts of all rows in this order, one row after another."""
+    counts = np.empty(sum(pc.sum(pc.binary_length(chunk)).as_py() or 0 for chunk in column.chunks) // 8, "<i8")
+    start = 0
+    for row in order:
+        data = np.frombuffer(column[int(row)].as_buffer(), np.uint8).reshape(8, -1)
+        counts[start : start + data.shape[1]].view(np.uint8).reshape(-1, 8)[:] = data.T
+        start += data.shape[1]
+    return counts
 
 
 def _in_blocks(docs: DataFrame, held_out: Column, tuning: Column) -> tuple[DataFrame, int]:
@@ -116,21 +145,30 @@ def _counted(texts: DataFrame, parts: int) -> DataFrame:
     firsts = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
     def ask(group: pa.Table) -> pa.Table:
-        keys, amounts = np.unique(_Block(group).every, return_counts=True)
+        keys = _Block(group).every
+        keys.sort()
+        begins = np.flatnonzero(_is_new(keys))
+        amounts, keys = np.diff(begins, append=len(keys)), keys[begins]
         bounds = [*np.searchsorted(keys, firsts), len(keys)]
         spans = list(zip(bounds, bounds[1:]))
         columns = [[group["block"][0].as_py()] * parts, range(parts), [keys[a:b].tobytes() for a, b in spans], [_pack(amounts[a:b]) for a, b in spans]]
         return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], names=["block", "part", "keys", "amounts"])
 
     def answer(group: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(keys, np.uint64) for keys in group["keys"].to_pylist()]
-        role = np.repeat(group["block"].to_numpy() % 3, [len(keys) for keys in asked])
-        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        amounts = _unpack(group["amounts"])
-        others, tuning = (np.bincount(place, amounts * (role == r), len(keys)).astype(np.int64) for r in (COUNTED, TUNING))
-        counts, words = others + tuning, keys % 2 == 0
+        asked = [np.frombuffer(keys.as_buffer(), np.uint64) for keys in group["keys"]]
+        sizes = [len(keys) for keys in asked]
+        keys = np.concatenate(asked)
+        del asked
+        place = _places(keys)
+        words = np.zeros(place.max(initial=-1) + 1, bool)
+        words[place] = keys % 2 == 0
+        del keys
+        amounts, role = _unpack(group["amounts"], range(len(group))), np.repeat((group["block"].to_numpy() % 3).astype(np.int8), sizes)
+        others, tuning = (np.bincount(place[role == r], amounts[role == r], len(words)).astype(np.int64) for r in (COUNTED, TUNING))
+        del amounts, role
+        counts = others + tuning
         totals = [int(f(x[words])) for x in (counts, others) for f in (np.sum, np.count_nonzero)]
-        spans = np.split(place, np.cumsum([len(keys) for keys in asked])[:-1])
+        spans = np.split(place, np.cumsum(sizes)[:-1])
         blocks = group["block"].to_pylist()
         columns = [
             pa.array(blocks, pa.int64()), group["part"],
@@ -174,7 +212,7 @@ def _tuned(texts: DataFrame, counts: DataFrame, totals: np.ndarray) -> np.ndarra
 
     def sort(group: pa.Table, known: pa.Table) -> pa.Table:
         found = []
-        for _, before, shares in _Block(group).estimates(_unpack(known.select(["part", "others"]).sort_by("part")["others"]), totals):
+        for _, before, shares in _Block(group).estimates(_unpack(known["others"], np.argsort(known["part"])), totals):
             with np.errstate(divide="ignore"):
                 bins = np.maximum(np.rint(BINS * np.log2(shares[:, :2])), -1e4).astype(np.int64) + (1 << 14)
             found.append(np.unique(_bucket(before).astype(np.int64) << 32 | bins[:, 0] << 16 | bins[:, 1], return_counts=True))
@@ -214,12 +252,15 @@ def score_texts(docs: DataFrame, held_out: Column, tuning: Column) -> DataFrame:
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         block = _Block(group)
-        scores = [
-            (word > 0, np.log10((word + 0.1) / (totals[0] + 0.1 * (totals[1] + 1))), np.log10((shares * weights[_bucket(before)]).sum(axis=1)))
-            for word, before, shares in block.estimates(_unpack(known.select(["part", "counts"]).sort_by("part")["counts"]), totals)
-        ]
+        seen, base, model = (np.empty(block.tokens, kind) for kind in (bool, float, float))
+        first = 0
+        for word, before, shares in block.estimates(_unpack(known["counts"], np.argsort(known["part"])), totals):
+            here = slice(first, first := first + len(word))
+            seen[here] = word > 0
+            base[here] = np.log10((word + 0.1) / (totals[0] + 0.1 * (totals[1] + 1)))
+            model[here] = np.log10((shares * weights[_bucket(before)]).sum(axis=1))
         starts = np.cumsum(block.sizes) - block.sizes
-        known_tokens, base, model = (np.add.reduceat(np.concatenate(x), starts, dtype=kind) for x, kind in zip(zip(*scores), (np.int64, float, float)))
+        known_tokens, base, model = (np.add.reduceat(x, starts, dtype=kind) for x, kind in ((seen, np.int64), (base, float), (model, float)))
         columns = [group["doc_id"], group["held_out"], block.sizes, known_tokens, np.full(len(group), totals[0]), base, model]
         return pa.table([x if isinstance(x, pa.ChunkedArray) else pa.array(x) for x in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -89,6 +89,20 @@ def test_a_large_block_is_scored_in_little_memory():
     assert most < 70 * tokens
 
 
+def test_places_of_keys_take_little_more_than_the_keys():
+    keys = np.random.default_rng(4).integers(0, 2**64, 500_000, np.uint64)
+    keys = np.concatenate([keys, keys, keys[:7].repeat(1000)])
+    expected = np.unique(keys, return_inverse=True)[1]
+    tracemalloc.start()
+    try:
+        places = language_model._places(keys)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (places == expected).all()
+    assert most < 10 * len(keys)
+
+
 def test_mix_weights_are_recovered():
     rng = np.random.default_rng(2)
     truth = np.array([0.5, 0.3, 0.2])
