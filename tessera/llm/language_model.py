@@ -17,14 +17,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.store import stored
 from tessera.llm.words import BASE, Words, mix, text_slices
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SLICE_TOKENS = 1 << 18
 #: Texts that are only scored, those that set the weights of the mix, and those that are counted for it.
 SCORED, TUNING, COUNTED = range(3)
@@ -110,18 +109,20 @@ def _is_new(ordered: np.ndarray) -> np.ndarray:
 
 
 def _pack(counts: np.ndarray) -> bytes:
-    """Counts with all their lowest bytes first, and so on: nearly all of the rest is zero and compresses."""
-    return counts.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """How many bytes the largest count needs, then the lowest bytes of all counts, and so on."""
+    size = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    return bytes([size]) + counts.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:size].tobytes()
 
 
 def _unpack(column: pa.ChunkedArray, order: Iterable[int]) -> np.ndarray:
-    """The counts of all rows in this order, one row after another."""
-    counts = np.empty(sum(pc.sum(pc.binary_length(chunk)).as_py() or 0 for chunk in column.chunks) // 8, "<i8")
+    """The counts of all rows in this order, one row after another, in four bytes each if they fit."""
+    rows = [np.frombuffer(column[int(row)].as_buffer(), np.uint8) for row in order]
+    rows = [row[1:].reshape(int(row[0]), -1) for row in rows]
+    counts = np.zeros(sum(row.shape[1] for row in rows), "<u4" if max(map(len, rows), default=1) <= 4 else "<i8")
     start = 0
-    for row in order:
-        data = np.frombuffer(column[int(row)].as_buffer(), np.uint8).reshape(8, -1)
-        counts[start : start + data.shape[1]].view(np.uint8).reshape(-1, 8)[:] = data.T
-        start += data.shape[1]
+    for row in rows:
+        counts[start : start + row.shape[1]].view(np.uint8).reshape(-1, counts.itemsize)[:, : len(row)] = row.T
+        start += row.shape[1]
     return counts
 
 

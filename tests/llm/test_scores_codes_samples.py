@@ -103,6 +103,16 @@ def test_places_of_keys_take_little_more_than_the_keys():
     assert most < 10 * len(keys)
 
 
+@pytest.mark.parametrize("largest, size", [(3, 1), (70_000, 3), (2**40, 6)])
+def test_counts_take_only_the_bytes_they_need(largest, size):
+    counts = np.random.default_rng(6).integers(0, largest, 1000, endpoint=True)
+    counts[7] = largest
+    rows = [language_model._pack(part) for part in (counts[:600], counts[:0], counts[600:])]
+    assert len(rows[0]) == 600 * size + 1
+    found = language_model._unpack(pa.chunked_array([rows[2:], rows[:2]], pa.binary()), [1, 2, 0])
+    assert (found == counts).all() and found.itemsize == (4 if size <= 4 else 8)
+
+
 def test_mix_weights_are_recovered():
     rng = np.random.default_rng(2)
     truth = np.array([0.5, 0.3, 0.2])
