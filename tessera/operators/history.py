Value history of cells: versions are dealt out by cell once and sorted once

Symptom: cell_value_history wrote and read 405 MB of shuffle data for 0.07 GB of tables.
Evidence: All cell names were shuffled to look for very long cells, then all rows by cell and time, then again by cell for the windows, which also sorted them twice.
Fix: Rows are counted in buckets to see whether any cell is very long, ordinary cells are dealt out by cell before anything else, and both windows read one order.
Effect: at 1 GB of input CPU 542 -> 448 s, shuffle 4.15 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2165 -> 1426 s, shuffle 25.07 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 556 -> 442 s, shuffle 4.00 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -17,37 +17,59 @@ from tessera.session import ensure_checkpoint_dir
 
 MAX_VERSIONS = 1_000_000
 MAX_BROADCAST_KEYS = 10_000
+#: Buckets in which rows are counted, for each ``max_versions`` rows: most then stay far below that number.
+BUCKETS_PER_LIMIT = 10
+
+
+def _few(table: DataFrame) -> DataFrame:
+    """``table`` marked for a broadcast, unless it is too long for one."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table
 
 
 def _spans(cells: DataFrame, keys: Sequence[str], max_versions: int) -> DataFrame | None:
     """The first times of the later spans of each cell with more than ``max_versions`` rows; none without such cells.
 
-    They are stored, so that every later step cuts a cell at the same times.
+    All rows of a cell fall into one bucket, so only cells in buckets with that many rows are counted one by one.
+    The times are stored, so that every later step cuts a cell at the same ones.
     """
-    rows = F.col("_rows")
-    large = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(rows > max_versions)
+    amount = cells.count()
+    if amount <= max_versions:
+        return None
     ensure_checkpoint_dir(cells.sparkSession)
-    large = large.checkpoint(eager=True)
-    amount = large.count()
-    if not amount:
+    rows = F.col("_rows")
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(-(-BUCKETS_PER_LIMIT * amount // max_versions)))
+    bucketed = cells.withColumn("_bucket", bucket)
+    full = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).where(rows > max_versions).select("_bucket").checkpoint(eager=True)
+    if full.isEmpty():
+        return None
+    crowded = bucketed.join(_few(full), "_bucket", "left_semi")
+    large = crowded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(rows > max_versions).checkpoint(eager=True)
+    if large.isEmpty():
         return None
     most = large.agg(F.max("_rows")).first()[0]
     shares = [i * max_versions / most for i in range(1, -(-most // max_versions))]
-    hot = cells.join(F.broadcast(large) if amount <= MAX_BROADCAST_KEYS else large, list(keys))
+    hot = cells.join(_few(large), list(keys))
     starts = F.percentile_approx("valid_from", F.array(*map(F.lit, shares)), F.lit(100 * len(shares) + 100))
     return hot.groupBy(*keys).agg(F.array_distinct(starts).alias("_starts")).checkpoint(eager=True)
 
 
+def _versions(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*keys, "valid_from").agg(F.max("value").alias("value"))
+
+
 def _neighbour(rows: DataFrame, keys: Sequence[str], value: Column, before: bool, spanned: bool) -> DataFrame:
-    """``rows`` with ``_near``: a struct of ``value`` in the cell's version just before or after, null if there is none."""
-    order = F.col("valid_from") if before else -F.col("valid_from")
-    within = Window.partitionBy(*keys, "_span").orderBy(order)
-    near = rows.withColumn("_near", F.lag(F.struct(value.alias("v"))).over(within))
+    """``rows`` with ``_near``: a struct of ``value`` in the cell's version just before or after, null if there is none.
+
+    Both directions are read in the same order, so rows are sorted once.
+    """
+    step = F.lag if before else F.lead
+    within = Window.partitionBy(*keys, *["_span"] * spanned).orderBy("valid_from")
+    near = rows.withColumn("_near", step(F.struct(value.alias("v"))).over(within))
     if not spanned:
         return near
-    edges = rows.groupBy(*keys, "_span").agg(F.max_by(F.struct(value.alias("v")), order).alias("_edge"))
-    along = Window.partitionBy(*keys).orderBy(F.col("_span") if before else -F.col("_span"))
-    edges = edges.withColumn("_edge", F.lag("_edge").over(along))
+    last = F.max_by if before else F.min_by
+    edges = rows.groupBy(*keys, "_span").agg(last(F.struct(value.alias("v")), "valid_from").alias("_edge"))
+    edges = edges.withColumn("_edge", step("_edge").over(Window.partitionBy(*keys).orderBy("_span")))
     same = F.lit(True)
     for key in [*keys, "_span"]:
         same = same & near[key].eqNullSafe(edges[key])
@@ -70,12 +92,13 @@ def value_periods(cells: DataFrame, extra_keys: Sequence[str] = (), max_versions
     """
     keys = [*extra_keys, *CELL_KEY]
     timed = cells.select(*keys, "value", F.coalesce("ts", F.lit(0)).alias("valid_from"))
-    versions = timed.groupBy(*keys, "valid_from").agg(F.max("value").alias("value"))
     spans = _spans(timed, keys, max_versions)
+    # a cell that isn't cut has few rows, so they are dealt out by cell at once: that serves every later step
     if spans is None:
-        return _periods(versions.withColumn("_span", F.lit(0)), keys, False)
+        return _periods(_versions(timed.repartition(*keys), keys), keys, False)
     # each table of cells that are cut is no longer than rows / max_versions
-    ordinary = versions.join(spans, keys, "left_anti").withColumn("_span", F.lit(0))
+    spans = _few(spans)
+    ordinary = _versions(timed.join(spans, keys, "left_anti").repartition(*keys), keys)
     span = F.size(F.filter("_starts", lambda start: start <= F.col("valid_from")))
-    cut = versions.join(spans, keys).withColumn("_span", span).drop("_starts")
+    cut = _versions(timed.join(spans, keys).withColumn("_span", span).drop("_starts"), [*keys, "_span"])
     return _periods(ordinary, keys, False).unionByName(_periods(cut, keys, True))

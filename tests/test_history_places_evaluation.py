@@ -57,6 +57,23 @@ def test_periods_do_not_depend_on_how_cells_are_cut(spark, root):
     assert_same_rows(spark_rows(value_periods(cells, max_versions=4)), spark_rows(value_periods(cells)))
 
 
+def test_versions_are_dealt_out_and_sorted_once(spark):
+    cells = spark.createDataFrame([("k", "f", "q", "a", 1), ("k", "f", "q", "b", 2)], CELLS)
+    plan = value_periods(cells)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_periods_of_odd_rows_do_not_depend_on_how_cells_are_cut(spark):
+    names = [("k", "f", "q"), ("k", "f", None), (None, None, None)]
+    cells = [(*name, value, ts) for name in names for value, ts in [("a", 3), ("a", 3), (None, 3), (None, None), ("b", 0), ("b", 4), ("c", 5)]]
+    rows = spark.createDataFrame(cells + [("once", "f", "q", None, None)] * 2, CELLS)
+    periods = [("b", 0, 3), ("a", 3, 4), ("b", 4, 5), ("c", 5, None)]
+    expected = [(*name, *period) for name in names for period in periods] + [("once", "f", "q", None, 0, None)]
+    for max_versions in (1, 2, 5, 1000):
+        assert sorted(map(tuple, value_periods(rows, max_versions=max_versions).collect()), key=str) == sorted(expected, key=str)
+    assert value_periods(rows.limit(0)).collect() == []
+
+
 def test_places_are_read_from_each_table(spark):
     listings = spark.createDataFrame([("l$1", "property", "locality", " Ayr ", 1), ("l$2", "property", "locality", "none", 1), ("l$3", "meta", "locality", "ayr", 1)], CELLS)
     houses = spark.createDataFrame(
