@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,35 @@ def test_hidden_friendships_are_recommended_back(spark, scratch):
     assert both and sorted(map(tuple, rows)) == [(a, b, len(both), 1, True) for a, b in (hidden, hidden[::-1])]
 
 
+def test_candidates_behind_all_hidden_friends_are_not_counted(spark):
+    lists = {"u": "abc", "v": "ab", "w": "defg", "x": "ag"}
+    known = spark.createDataFrame([(person, friend) for person, friends in lists.items() for friend in friends], "src string, dst string")
+    hidden = spark.createDataFrame([("a", "b"), ("d", "z")], "a string, b string")
+    pairs = friend_ops.unconnected_pairs(known, known, asked=hidden)
+    assert sorted(map(tuple, pairs.collect())) == [("a", "b", 2, True), ("d", "z", 0, True)]
+
+
+@pytest.mark.parametrize("people, length", [(12, 4), (40, 6)])
+def test_ranks_of_hidden_friends_match_a_plain_count(spark, people, length):
+    pick = random.Random(people)
+    names = [f"p{i}" for i in range(people)]
+    edges = {(a, b) for a in names for b in pick.sample(names, length) if a != b} | {(a, "p0") for a in names[1:]}
+    hidden = {tuple(sorted(edge)) for edge in pick.sample(sorted(edges), len(edges) // 6)} | {("nobody", "p1")}
+    known = {edge for edge in edges if tuple(sorted(edge)) not in hidden}
+    lists = {a: {b for x, b in known if x == a} for a in names}
+    expected = []
+    for person, friend in [*hidden, *(pair[::-1] for pair in hidden)]:
+        others = {x for x in names if x != person and not {(x, person), (person, x)} & known}
+        amounts = {x: sum({x, person} <= listed for listed in lists.values()) for x in others | {friend}}
+        order = sorted((x for x in amounts if amounts[x]), key=lambda x: (-amounts[x], x))
+        rank = order.index(friend) + 1 if friend in order else None
+        expected.append((person, friend, amounts[friend], rank, rank is not None and rank <= 3))
+    # pairs that are asked for twice count once
+    pairs = spark.createDataFrame([*hidden, *hidden], "a string, b string")
+    rows = friend_ops.hidden_friend_ranks(spark.createDataFrame(sorted(known), "src string, dst string"), pairs, 3).collect()
+    assert sorted(map(tuple, rows)) == sorted(expected)
+
+
 def test_share_of_hits_is_reported(spark, root, scratch):
     rows = friends.evaluate_friend_recommendations(spark, os.path.join(root, "sf0.001"), scratch).collect()
     [report] = [line for path in glob.glob(f"{scratch}/run-*/report/part-*") for line in open(path)]
